@@ -1,0 +1,75 @@
+"""Plain-SQL statements of what the models compute, for checking them.
+
+Each ``.sql`` file beside the operators is one SELECT over named inputs (raw
+tables or other statements).  ``reference_sql`` chains a statement with every
+statement it depends on as WITH clauses, giving one query over the raw tables.
+The statements are written with window functions where the Spark operators use
+grouped aggregates, so the two forms check each other.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+# statement name -> names of the statements it reads (raw tables are not listed)
+DEPENDENCIES: dict[str, tuple[str, ...]] = {
+    "conformed_events": (),
+    "play_session_properties": ("conformed_events",),
+    "user_acquisition_dates": ("play_session_properties",),
+    "social_session_instances": (),
+    "social_session_creators": ("social_session_instances", "user_acquisition_dates"),
+    "social_session_interactions": ("social_session_instances", "social_session_creators"),
+    "social_session_metrics": ("social_session_interactions",),
+}
+
+STANDARD_FEEDS = {"floor": "2020-09-10", "third_table": "topic2_events", "third_floor": "2022-04-01",
+                  "since": "0001-01-01"}
+TOPIC3_FEEDS = dict(STANDARD_FEEDS, third_table="topic3_events")
+
+
+def local_feeds(since: str) -> dict[str, str]:
+    """Every reading from ``since`` on, with no history floor."""
+    return {"floor": "0001-01-01", "third_table": "topic2_events", "third_floor": "0001-01-01", "since": since}
+
+
+def statement(name: str, package: str = "playtrace.operators") -> str:
+    """The text of one statement file, without its trailing semicolon."""
+    return resources.files(package).joinpath(f"{name}.sql").read_text().strip().rstrip(";")
+
+
+def _order(target: str, deps: dict[str, tuple[str, ...]]) -> list[str]:
+    seen: list[str] = []
+
+    def visit(n: str) -> None:
+        for d in deps.get(n, ()):
+            visit(d)
+        if n not in seen:
+            seen.append(n)
+
+    visit(target)
+    return seen
+
+
+def reference_sql(target: str, feeds: dict[str, str] | None = None, final: str | None = None,
+                  extra: dict[str, tuple[str, ...]] | None = None) -> str:
+    """One query computing ``target`` from the raw tables.
+
+    ``feeds`` fills the feed-reading template; ``final`` replaces the last
+    SELECT (it may read ``target`` by name); ``extra`` adds dependencies of
+    statements defined outside this package's list.
+    """
+    deps = dict(DEPENDENCIES, **(extra or {}))
+    names = _order(target, deps)
+    fill = feeds or STANDARD_FEEDS
+    ctes = []
+    for n in names:
+        text = statement(n)
+        if n == "conformed_events":
+            text = text.format(**fill)
+        ctes.append(f"{n} AS (\n{_strip_comments(text)}\n)")
+    last = final or f"SELECT * FROM {target}"
+    return "WITH " + ",\n".join(ctes) + "\n" + last
+
+
+def _strip_comments(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
