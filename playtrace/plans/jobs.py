@@ -16,7 +16,7 @@ from playtrace import schemas
 from playtrace.operators.play_sessions import play_session_properties, user_acquisition_dates
 from playtrace.operators.social import (social_session_creators, social_session_instances,
                                         social_session_interactions, social_session_metrics)
-from playtrace.plans import models
+from playtrace.plans import models, pipeline
 from playtrace.plans.workspace import Warehouse
 from playtrace.sources.feeds import STANDARD_READINGS, TOPIC3_READINGS, DateScope, conformed_feeds
 from playtrace.sources.sinks import write_full
@@ -228,3 +228,49 @@ def social_session_metrics_same_game(spark: SparkSession, source_dir: str) -> Da
     return _metrics_variant(spark, source_dir, "social_session_metrics_same_game", match_game=True)
 
 
+
+
+# ---- whole-pipeline runs --------------------------------------------------------------
+
+REFRESH_DATE = dt.date(2022, 4, 30)
+BACKFILL_FIRST = dt.date(2022, 4, 10)
+BACKFILL_LAST = dt.date(2022, 4, 20)
+
+
+def full_history_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild all five tables in dependency order and return the metrics table."""
+    paths, wh = _setup(spark, source_dir, "full_history_rebuild")
+    return pipeline.full_rebuild(spark, paths, wh)
+
+
+def daily_refresh_run(spark: SparkSession, source_dir: str, run_date: dt.date = REFRESH_DATE) -> DataFrame:
+    """Full build before ``run_date``, then one daily refresh; returns that run's
+    metric partitions (the day before and the run date)."""
+    paths, wh = _setup(spark, source_dir, "daily_refresh_run")
+    pipeline.full_rebuild(spark, paths, wh, before=run_date)
+    pipeline.daily_refresh(spark, paths, wh, run_date)
+    return pipeline.run_metrics(spark, wh, run_date - dt.timedelta(days=1), run_date)
+
+
+def daily_refresh_restart(spark: SparkSession, source_dir: str, run_date: dt.date = REFRESH_DATE,
+                          stop_after: str = "social_session_creators") -> DataFrame:
+    """A daily refresh with idempotent creators, stopped after one step and rerun
+    from its first step; returns that run's metric partitions."""
+    paths, wh = _setup(spark, source_dir, "daily_refresh_restart")
+    pipeline.full_rebuild(spark, paths, wh, before=run_date)
+    try:
+        pipeline.daily_refresh(spark, paths, wh, run_date, creators_by="session", stop_after=stop_after)
+    except pipeline.StopRequested:
+        pass
+    pipeline.daily_refresh(spark, paths, wh, run_date, creators_by="session")
+    return pipeline.run_metrics(spark, wh, run_date - dt.timedelta(days=1), run_date)
+
+
+def backfill_date_range(spark: SparkSession, source_dir: str, first: dt.date = BACKFILL_FIRST,
+                        last: dt.date = BACKFILL_LAST) -> DataFrame:
+    """Full build before ``first``, then the daily refresh for each date in order;
+    returns metric rows from the day before ``first`` to ``last``."""
+    paths, wh = _setup(spark, source_dir, "backfill_date_range")
+    pipeline.full_rebuild(spark, paths, wh, before=first)
+    pipeline.backfill(spark, paths, wh, first, last)
+    return pipeline.run_metrics(spark, wh, first - dt.timedelta(days=1), last)

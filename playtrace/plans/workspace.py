@@ -1,8 +1,9 @@
 """Where jobs store their tables.
 
 Stored tables live under the shared folder the session names in
-``spark.checkpoint.dir`` (the same folder reliable checkpoints use), in a fresh
-sub-folder per job run.  Nothing is written to a machine-local folder.
+``spark.checkpoint.dir`` (the same folder reliable checkpoints use), or, when
+that is unset, under Spark's table location ``spark.sql.warehouse.dir``; each
+job run takes a fresh sub-folder.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is configured."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder, else its table warehouse folder."""
+    root = (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.sql.warehouse.dir", None))
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set: configure a shared folder for stored tables")
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored tables")
     return root.rstrip("/")
 
 
