@@ -20,8 +20,8 @@ from playtrace.operators.social import (SOCIAL_HISTORY_START, creator_candidates
                                         social_session_interactions, social_session_metrics)
 from playtrace.plans.workspace import Warehouse
 from playtrace.sources.feeds import STANDARD_READINGS, DateScope, FeedReading, conformed_feeds
-from playtrace.sources.sinks import (append_partitions, new_keys_only, overwrite_partitions,
-                                     upsert_by_key, write_full)
+from playtrace.sources.sinks import (append_rows, new_keys_only, overwrite_partitions, upsert_by_key,
+                                     write_full)
 from playtrace.sources.tables import TablePaths, read_input, read_stored
 
 INSTANCE_CLUSTER = ("game", "country_code")
@@ -105,8 +105,8 @@ def refresh_properties(spark: SparkSession, paths: TablePaths, wh: Warehouse, ru
     per session and appended; stored rows never change."""
     rows = conformed_feeds(spark, paths, readings, DateScope(dates=two_days(run_date)))
     fresh = new_keys_only(spark, rows, wh.properties, ["id"], schemas.PLAY_SESSION_PROPERTIES)
-    append_partitions(spark, play_session_properties(fresh), wh.properties, "acquisition_date",
-                      schemas.PLAY_SESSION_PROPERTIES)
+    append_rows(play_session_properties(fresh), wh.properties, "acquisition_date",
+                schemas.PLAY_SESSION_PROPERTIES, keep_together=["play_session_id"])
 
 
 def upsert_properties(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_date: dt.date,
@@ -149,7 +149,8 @@ def refresh_creators(spark: SparkSession, wh: Warehouse, run_date: dt.date, excl
     else:
         raise ValueError(f"exclude_by must be 'user' or 'session', not {exclude_by!r}")
     creators = attach_acquisition(creator_candidates(fresh.drop("id")), stored_acquisitions(spark, wh))
-    append_partitions(spark, creators, wh.creators, "date", schemas.SOCIAL_SESSION_CREATORS)
+    append_rows(creators, wh.creators, "date", schemas.SOCIAL_SESSION_CREATORS,
+                keep_together=["game", "social_session_id"])
 
 
 def refresh_interactions(spark: SparkSession, wh: Warehouse, run_date: dt.date) -> None:

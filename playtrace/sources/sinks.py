@@ -2,18 +2,18 @@
 
 Four write modes cover the stored models:
 
-* ``write_full``          replace the whole table;
+* ``write_full``           replace the whole table;
 * ``overwrite_partitions`` replace an explicit list of date partitions, clear the
   listed dates that produced no rows, and add rows that fall outside the list
   unless an identical row is already stored;
-* ``merge_insert_only``   append rows whose key is not stored yet (first write wins);
-* ``upsert_by_key``       replace stored rows by key and insert new keys.
-
-Each replaces whole partitions through Spark's dynamic partition overwrite, so a
-reader sees a partition either before or after a run, never half-written; a
-rerun of the same input converges to the same table.  Anything a later step
-reads from the table it is about to change is first materialised in a hidden
-``_staging-*`` folder inside the table, which readers of the table ignore.
+* ``append_rows`` / ``merge_insert_only`` add rows (only rows with new keys);
+* ``upsert_by_key``        replace stored rows by key and insert new keys.
+
+Replacements go through Spark's dynamic partition overwrite, so a reader sees a
+listed partition either before or after a run, never half-written.  Appends
+place every row of one ``keep_together`` group in the same file, and each file
+is committed whole, so a group is stored completely or not at all; rerunning an
+interrupted insert-only step therefore converges to the uninterrupted result.
 """
 
 from __future__ import annotations
@@ -23,66 +23,71 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from playtrace.sources.tables import path_exists, read_stored, read_table
 
 
-def cluster_layout(df: DataFrame, partition_col: str, cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Lay rows out for a partitioned write: range-partition on the partition
-    column and the cluster columns, then sort within each task.
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    The range key ends in a row hash, so one very large (date, game, country)
-    slice is split over several tasks instead of landing in one, while each task
-    still covers a narrow key range and writes few, sorted files.  The task
-    count is the session's shuffle partition setting, so the write keeps its
-    parallelism even when the batch is small.
+
+def range_layout(df: DataFrame, partition_col: str, cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Layout for a whole-table write: range-partition on the partition column and
+    the cluster columns, ending in a row hash, then sort within each task.
+
+    Each task covers a narrow key range, so a date is written by few tasks and
+    files stay few and large, while the hash tail splits one very large
+    (date, game, country) slice over several tasks instead of one.
     """
     order = [partition_col, *cluster_by]
     tail = F.xxhash64(*[F.col(c) for c in df.columns])
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (df.repartitionByRange(n, *[F.col(c) for c in order], tail)
+    return (df.repartitionByRange(_tasks(df), *[F.col(c) for c in order], tail)
               .sortWithinPartitions(*order))
 
 
-def _writer(df: DataFrame, partition_col: str, cluster_by: Sequence[str]):
-    return cluster_layout(df, partition_col, cluster_by).write.partitionBy(partition_col)
+def hash_layout(df: DataFrame, partition_col: str, cluster_by: Sequence[str] = (),
+                keep_together: Sequence[str] | None = None) -> DataFrame:
+    """Layout for a write of a few dates: hash-partition (no sampling pass), then
+    sort within each task by the partition and cluster columns.
+
+    With ``keep_together`` the hash key is the partition column plus those
+    columns, so each group's rows share one file; otherwise a row hash spreads
+    any hot slice evenly over all tasks.
+    """
+    order = [partition_col, *cluster_by]
+    if keep_together:
+        key = [F.col(partition_col), *[F.col(c) for c in keep_together]]
+    else:
+        key = [F.col(partition_col), F.xxhash64(*[F.col(c) for c in df.columns])]
+    return df.repartition(_tasks(df), *key).sortWithinPartitions(*order)
 
 
 def write_full(df: DataFrame, location: str, partition_col: str, schema: T.StructType,
                cluster_by: Sequence[str] = ()) -> None:
     """Replace the whole table at ``location`` with ``df``, partitioned by date."""
     out = df.select(*schema.fieldNames())
-    _writer(out, partition_col, cluster_by).mode("overwrite").parquet(location)
-
-
-def _staging_path(location: str) -> str:
-    return f"{location.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created in the current call."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    range_layout(out, partition_col, cluster_by).write.partitionBy(partition_col).mode("overwrite").parquet(location)
 
 
-def _stage(spark: SparkSession, df: DataFrame, location: str, partition_col: str,
-           schema: T.StructType) -> tuple[str, DataFrame]:
-    path = _staging_path(location)
-    df.select(*schema.fieldNames()).write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    return path, read_table(spark, path, schema)
+def append_rows(df: DataFrame, location: str, partition_col: str, schema: T.StructType,
+                cluster_by: Sequence[str] = (), keep_together: Sequence[str] | None = None) -> None:
+    """Add ``df``'s rows to the table; rows of one ``keep_together`` group share a file."""
+    out = df.select(*schema.fieldNames())
+    (hash_layout(out, partition_col, cluster_by, keep_together)
+        .write.partitionBy(partition_col).mode("append").parquet(location))
 
 
 def _replace(df: DataFrame, location: str, partition_col: str, cluster_by: Sequence[str]) -> None:
-    (_writer(df, partition_col, cluster_by).mode("overwrite")
+    (hash_layout(df, partition_col, cluster_by).write.partitionBy(partition_col).mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").parquet(location))
 
 
 def _clear_partitions(spark: SparkSession, location: str, partition_col: str, schema: T.StructType,
                       dates: Sequence[dt.date]) -> None:
-    """Overwrite each listed partition with no rows, so it reads as empty."""
+    """Overwrite each listed, existing partition with no rows, so it reads as empty."""
     data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
     empty = spark.createDataFrame([], data_schema)
     for d in dates:
@@ -96,54 +101,35 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> D
     return left.join(right, cond, "left_anti")
 
 
+def _dates(df: DataFrame, col: str) -> set:
+    return {r[0] for r in df.select(col).distinct().collect()}
+
+
 def overwrite_partitions(spark: SparkSession, df: DataFrame, location: str, partition_col: str,
                          dates: Sequence[dt.date], schema: T.StructType,
                          cluster_by: Sequence[str] = ()) -> None:
     """Replace the listed date partitions with ``df``'s rows for those dates.
 
     Rows of ``df`` dated outside the list are added to their own partition unless
-    an identical row is already stored there; the other partitions are left as
-    they are.  A listed date with no rows ends empty.
+    an identical row is already stored there; other partitions are left as they
+    are.  A listed date with no rows ends empty.  ``df`` is computed once
+    (persisted) and must not read the partitions it replaces.
     """
     dates = sorted(set(dates))
-    out = df.select(*schema.fieldNames())
     listed = F.col(partition_col).isin([F.lit(d) for d in dates])
-    stored = read_stored(spark, location, schema)
-    strays = _null_safe_anti(out.filter(~listed).distinct(), stored.filter(~listed), schema.fieldNames())
-    staged_path, staged = _stage(spark, out.filter(listed).unionByName(strays), location, partition_col, schema)
-    try:
-        present = {r[0] for r in staged.filter(listed).select(partition_col).distinct().collect()}
-        if present:
-            _replace(staged.filter(listed), location, partition_col, cluster_by)
-        _clear_partitions(spark, location, partition_col, schema, [d for d in dates if d not in present])
-        stray_rows = staged.filter(~listed)
-        if not stray_rows.isEmpty():
-            _writer(stray_rows, partition_col, cluster_by).mode("append").parquet(location)
-    finally:
-        _remove_own(spark, staged_path)
-
-
-def append_partitions(spark: SparkSession, df: DataFrame, location: str, partition_col: str,
-                      schema: T.StructType, cluster_by: Sequence[str] = ()) -> None:
-    """Add ``df``'s rows to the table by rewriting each partition they fall in.
-
-    Each touched partition is replaced whole (stored rows plus new rows), so a
-    stop part-way leaves every partition either before or after the append and
-    rows that share a partition are stored together or not at all.
-    """
-    out = df.select(*schema.fieldNames())
-    if not path_exists(spark, location):
-        _writer(out, partition_col, cluster_by).mode("overwrite").parquet(location)
-        return
-    new_dates = sorted({r[0] for r in out.select(partition_col).distinct().collect()})
-    if not new_dates:
-        return
-    stored = read_stored(spark, location, schema).filter(F.col(partition_col).isin([F.lit(d) for d in new_dates]))
-    staged_path, staged = _stage(spark, stored.unionByName(out), location, partition_col, schema)
+    out = df.select(*schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _replace(staged, location, partition_col, cluster_by)
+        present = _dates(out, partition_col)
+        in_list = present & set(dates)
+        if in_list:
+            _replace(out.filter(listed), location, partition_col, cluster_by)
+        _clear_partitions(spark, location, partition_col, schema, [d for d in dates if d not in in_list])
+        if present - set(dates):
+            stored = read_stored(spark, location, schema).filter(~listed)
+            strays = _null_safe_anti(out.filter(~listed).distinct(), stored, schema.fieldNames())
+            append_rows(strays, location, partition_col, schema, cluster_by)
     finally:
-        _remove_own(spark, staged_path)
+        out.unpersist()
 
 
 def new_keys_only(spark: SparkSession, df: DataFrame, location: str, key: Sequence[str],
@@ -167,11 +153,22 @@ def merge_insert_only(spark: SparkSession, df: DataFrame, location: str, key: Se
                       partition_col: str, schema: T.StructType, cluster_by: Sequence[str] = ()) -> None:
     """Append the rows of ``df`` whose key is not stored yet; stored rows never change.
 
-    Rows of one batch that share a new key are all kept, and a rerun of the
-    same batch adds nothing.
+    Rows of one batch that share a new key are all kept (and share a file), and
+    a rerun of the same batch adds nothing.
     """
     fresh = new_keys_only(spark, df.select(*schema.fieldNames()), location, key, schema)
-    append_partitions(spark, fresh, location, partition_col, schema, cluster_by)
+    append_rows(fresh, location, partition_col, schema, cluster_by, keep_together=list(key))
+
+
+def _staging_path(location: str) -> str:
+    return f"{location.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this module created in the current call."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def upsert_by_key(spark: SparkSession, df: DataFrame, location: str, key: Sequence[str],
@@ -179,24 +176,33 @@ def upsert_by_key(spark: SparkSession, df: DataFrame, location: str, key: Sequen
     """Replace stored rows whose key appears in ``df`` and insert new keys.
 
     Only partitions that hold a replaced row or receive a new row are
-    rewritten; the others are untouched.
+    rewritten.  Their new content is first materialised in a hidden
+    ``_staging-*`` folder inside the table (readers of the table skip it), since
+    it is derived from the partitions being replaced.
     """
     key = list(key)
     out = df.select(*schema.fieldNames())
     if not path_exists(spark, location):
-        _writer(out, partition_col, cluster_by).mode("overwrite").parquet(location)
+        range_layout(out, partition_col, cluster_by).write.partitionBy(partition_col).mode("overwrite").parquet(location)
         return
     stored = read_stored(spark, location, schema)
-    batch_keys = out.select(*key).distinct()
-    replaced = stored.join(batch_keys, key, "left_semi")
-    replaced_dates = {r[0] for r in replaced.select(partition_col).distinct().collect()}
-    new_dates = {r[0] for r in out.select(partition_col).distinct().collect()}
-    touched = F.col(partition_col).isin([F.lit(d) for d in sorted(replaced_dates | new_dates)])
-    kept = stored.filter(touched).join(batch_keys, key, "left_anti").select(*schema.fieldNames())
-    staged_path, staged = _stage(spark, kept.unionByName(out), location, partition_col, schema)
+    staged_path = _staging_path(location)
+    out.write.mode("overwrite").parquet(staged_path)
     try:
-        staged_dates = {r[0] for r in staged.select(partition_col).distinct().collect()}
-        _replace(staged, location, partition_col, cluster_by)
-        _clear_partitions(spark, location, partition_col, schema, sorted(replaced_dates - staged_dates))
+        new = read_table(spark, staged_path, schema)
+        batch_keys = new.select(*key).distinct()
+        replaced_dates = _dates(stored.join(batch_keys, key, "left_semi"), partition_col)
+        touched = sorted(replaced_dates | _dates(new, partition_col))
+        kept = (stored.filter(F.col(partition_col).isin([F.lit(d) for d in touched]))
+                .join(batch_keys, key, "left_anti").select(*schema.fieldNames()))
+        content_path = _staging_path(location)
+        kept.unionByName(new).write.mode("overwrite").parquet(content_path)
+        try:
+            content = read_table(spark, content_path, schema)
+            _replace(content, location, partition_col, cluster_by)
+            _clear_partitions(spark, location, partition_col, schema,
+                              sorted(replaced_dates - _dates(content, partition_col)))
+        finally:
+            _remove_own(spark, content_path)
     finally:
         _remove_own(spark, staged_path)
