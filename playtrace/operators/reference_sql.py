@@ -20,6 +20,34 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "social_session_creators": ("social_session_instances", "user_acquisition_dates"),
     "social_session_interactions": ("social_session_instances", "social_session_creators"),
     "social_session_metrics": ("social_session_interactions",),
+    "enriched_events": ("conformed_events", "play_session_properties"),
+    "user_properties": ("play_session_properties",),
+    "user_activity": ("play_session_properties",),
+    "cohort_retention": ("user_properties", "user_activity"),
+    "retention_by_first_attributes": ("user_properties", "user_activity"),
+    "new_vs_returning_daily": ("user_properties", "user_activity"),
+    "social_vs_nonsocial_retention": ("user_properties", "user_activity", "social_session_instances"),
+    "campaign_cohort_retention": ("user_activity",),
+    "session_funnel_daily": ("play_session_properties",),
+    "experiment_conversion": ("play_session_properties",),
+    "experiment_exposures": ("conformed_events",),
+    "experiment_assignment_conflicts": ("experiment_exposures",),
+    "app_version_adoption": ("play_session_properties",),
+    "time_to_first_purchase": ("play_session_properties",),
+    "session_lengths": ("conformed_events",),
+    "daily_active_users": (),
+    "late_row_restatement_plan": (),
+    "feed_quality_profile": (),
+    "creator_tie_audit": ("social_session_creators",),
+    "creator_acquisition_lag": ("social_session_creators",),
+    "session_age_distribution": ("social_session_interactions",),
+    "social_session_reach": ("social_session_interactions",),
+    "top_creators": ("social_session_interactions",),
+    "campaign_matches": ("social_session_interactions",),
+    "campaign_social_summary": ("campaign_matches",),
+    "viral_coefficient_by_campaign": ("campaign_matches",),
+    "country_mismatch_dropouts": ("social_session_instances", "social_session_creators"),
+    "heavy_hitter_social_sessions": (),
 }
 
 STANDARD_FEEDS = {"floor": "2020-09-10", "third_table": "topic2_events", "third_floor": "2022-04-01",
