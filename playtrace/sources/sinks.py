@@ -171,14 +171,15 @@ def _remove_own(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def upsert_by_key(spark: SparkSession, df: DataFrame, location: str, key: Sequence[str],
-                  partition_col: str, schema: T.StructType, cluster_by: Sequence[str] = ()) -> None:
-    """Replace stored rows whose key appears in ``df`` and insert new keys.
-
-    Only partitions that hold a replaced row or receive a new row are
-    rewritten.  Their new content is first materialised in a hidden
-    ``_staging-*`` folder inside the table (readers of the table skip it), since
-    it is derived from the partitions being replaced.
+def replace_groups(spark: SparkSession, df: DataFrame, groups: DataFrame, location: str, key: Sequence[str],
+                   partition_col: str, schema: T.StructType, cluster_by: Sequence[str] = ()) -> None:
+    """Delete stored rows whose ``key`` (NULL matching NULL) is in ``groups`` and
+    insert ``df``'s rows.
+
+    Only partitions that hold a deleted row or receive a new row are rewritten.
+    Their new content is first materialised in a hidden ``_staging-*`` folder
+    inside the table (readers of the table skip it), since it is derived from
+    the partitions being replaced.
     """
     key = list(key)
     out = df.select(*schema.fieldNames())
@@ -188,21 +189,33 @@ def upsert_by_key(spark: SparkSession, df: DataFrame, location: str, key: Sequen
     stored = read_stored(spark, location, schema)
     staged_path = _staging_path(location)
     out.write.mode("overwrite").parquet(staged_path)
+    groups_path = _staging_path(location)
+    groups.select(*key).distinct().write.mode("overwrite").parquet(groups_path)
     try:
         new = read_table(spark, staged_path, schema)
-        batch_keys = new.select(*key).distinct()
-        replaced_dates = _dates(stored.join(batch_keys, key, "left_semi"), partition_col)
+        keys = spark.read.parquet(groups_path)
+        hit = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(keys[k]) for k in key])
+        replaced_dates = _dates(stored.join(keys, hit, "left_semi"), partition_col)
         touched = sorted(replaced_dates | _dates(new, partition_col))
-        kept = (stored.filter(F.col(partition_col).isin([F.lit(d) for d in touched]))
-                .join(batch_keys, key, "left_anti").select(*schema.fieldNames()))
+        part = stored.filter(F.col(partition_col).isin([F.lit(d) for d in touched]))
+        hit2 = reduce(lambda a, b: a & b, [part[k].eqNullSafe(keys[k]) for k in key])
+        kept = part.join(keys, hit2, "left_anti").select(*schema.fieldNames())
         content_path = _staging_path(location)
         kept.unionByName(new).write.mode("overwrite").parquet(content_path)
         try:
             content = read_table(spark, content_path, schema)
-            _replace(content, location, partition_col, cluster_by)
+            if touched:
+                _replace(content, location, partition_col, cluster_by)
             _clear_partitions(spark, location, partition_col, schema,
                               sorted(replaced_dates - _dates(content, partition_col)))
         finally:
             _remove_own(spark, content_path)
     finally:
         _remove_own(spark, staged_path)
+        _remove_own(spark, groups_path)
+
+
+def upsert_by_key(spark: SparkSession, df: DataFrame, location: str, key: Sequence[str],
+                  partition_col: str, schema: T.StructType, cluster_by: Sequence[str] = ()) -> None:
+    """Replace stored rows whose key appears in ``df`` and insert new keys."""
+    replace_groups(spark, df, df.select(*key), location, key, partition_col, schema, cluster_by)
