@@ -274,3 +274,16 @@ def backfill_date_range(spark: SparkSession, source_dir: str, first: dt.date = B
     pipeline.full_rebuild(spark, paths, wh, before=first)
     pipeline.backfill(spark, paths, wh, first, last)
     return pipeline.run_metrics(spark, wh, first - dt.timedelta(days=1), last)
+
+
+def user_properties_daily(spark: SparkSession, source_dir: str,
+                          first: dt.date = DAILY_FIRST, last: dt.date = DAILY_LAST) -> DataFrame:
+    """User properties kept current alongside the insert-only session refresh:
+    built with the full session build, then upserted for the (user, game) pairs
+    each run's new session rows mention."""
+    paths, wh = _setup(spark, source_dir, "user_properties_daily")
+    models.build_properties(spark, paths, wh, scope=DateScope(before=first))
+    models.refresh_user_properties(spark, wh)
+    for d in date_range(first, last):
+        models.refresh_user_properties(spark, wh, models.refresh_properties(spark, paths, wh, d))
+    return read_stored(spark, wh.user_properties, schemas.USER_PROPERTIES)

@@ -100,13 +100,22 @@ def build_all(spark: SparkSession, paths: TablePaths, wh: Warehouse, before: dt.
 # ---- daily steps -------------------------------------------------------------------
 
 def refresh_properties(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_date: dt.date,
-                       readings: Sequence[FeedReading] = STANDARD_READINGS) -> None:
+                       readings: Sequence[FeedReading] = STANDARD_READINGS) -> DataFrame:
     """Insert-only: rows dated D-1 or D whose id is not stored yet are aggregated
-    per session and appended; stored rows never change."""
+    per session and appended; stored rows never change.  Returns the added rows."""
+    added = new_properties(spark, paths, wh, run_date, readings)
+    append_rows(added, wh.properties, "acquisition_date", schemas.PLAY_SESSION_PROPERTIES,
+                keep_together=["play_session_id"])
+    return added
+
+
+def new_properties(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_date: dt.date,
+                   readings: Sequence[FeedReading] = STANDARD_READINGS) -> DataFrame:
+    """The session rows a run appends: rows dated D-1 or D whose id is not stored,
+    aggregated per session, checkpointed so they stay readable after the append."""
     rows = conformed_feeds(spark, paths, readings, DateScope(dates=two_days(run_date)))
     fresh = new_keys_only(spark, rows, wh.properties, ["id"], schemas.PLAY_SESSION_PROPERTIES)
-    append_rows(play_session_properties(fresh), wh.properties, "acquisition_date",
-                schemas.PLAY_SESSION_PROPERTIES, keep_together=["play_session_id"])
+    return play_session_properties(fresh).checkpoint(eager=True)
 
 
 def upsert_properties(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_date: dt.date,
@@ -185,3 +194,25 @@ def daily_steps(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_date:
         ("social_session_interactions", lambda: refresh_interactions(spark, wh, run_date)),
         ("social_session_metrics", lambda: refresh_metrics(spark, paths, wh, run_date)),
     ]
+
+
+def refresh_user_properties(spark: SparkSession, wh: Warehouse, added: DataFrame | None = None) -> None:
+    """Bring the user-properties table up to date with the stored sessions.
+
+    With ``added`` (session rows a run just appended), only the (user, game)
+    pairs those rows mention are recomputed from the stored sessions and
+    replaced; without it the table is rebuilt.  Either way the table equals
+    user properties over the stored session table.
+    """
+    from playtrace.operators.users import user_properties
+    from playtrace.sources.sinks import replace_groups
+    props = read_stored(spark, wh.properties, schemas.PLAY_SESSION_PROPERTIES)
+    if added is None:
+        write_full(user_properties(props), wh.user_properties, "acquisition_date", schemas.USER_PROPERTIES)
+        return
+    pairs = (added.filter(F.col("first_user_id").isNotNull())
+             .select(F.col("first_user_id").alias("user_id"), F.col("first_game").alias("game")).distinct())
+    scoped = props.join(pairs, (props["first_user_id"] == pairs["user_id"])
+                        & props["first_game"].eqNullSafe(pairs["game"]), "left_semi")
+    replace_groups(spark, user_properties(scoped), pairs, wh.user_properties, ["user_id", "game"],
+                   "acquisition_date", schemas.USER_PROPERTIES)

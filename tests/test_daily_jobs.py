@@ -92,3 +92,13 @@ def test_backfill_matches_replay(spark, sf001, replay):
 def test_full_history_rebuild_equals_build(spark, sf001, duck001):
     assert_same_rows(jobs.full_history_rebuild(spark, sf001),
                      duck001.execute(reference_sql("social_session_metrics")).df())
+
+
+def test_user_properties_daily_equals_properties_over_daily_sessions(spark, sf001, replay):
+    replay.build_properties(f"date < DATE '{FIRST}'")
+    for d in DATES:
+        replay.refresh_properties(d)
+    replay.q("CREATE OR REPLACE TEMP VIEW play_session_properties AS SELECT * FROM props_t")
+    from playtrace.operators.reference_sql import statement
+    expected = replay.q(statement("user_properties")).df()
+    assert_same_rows(jobs.user_properties_daily(spark, sf001), expected)
