@@ -81,3 +81,21 @@ def streaming_daily_active_users(spark: SparkSession, source_dir: str,
                                   for t in ALL_ACTIVITY_TABLES}),
         table, landing, ckpt))
     return read_stored(spark, table, maintain.DAU_SCHEMA)
+
+
+def streaming_social_metrics(spark: SparkSession, source_dir: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """The social chain maintained from the play and social feed streams, with
+    campaign labels as a static table; returns the metrics table."""
+    from playtrace.sources.tables import read_input
+    from playtrace.streaming.social_metrics import SocialChain, maintain_social_metrics, tagged_stream
+    paths, wh = _setup(spark, source_dir, "streaming_social_metrics")
+    chain, ckpt = SocialChain(wh.table("chain")), wh.table("_checkpoints/social_metrics")
+    labels = read_input(spark, paths, "campaign_users")
+
+    def start():
+        stream = tagged_stream(conformed_feed_stream(spark, paths, max_files_per_trigger=max_files_per_trigger),
+                               input_stream(spark, paths, "social_feed", max_files_per_trigger=max_files_per_trigger))
+        return maintain_social_metrics(spark, stream, labels, chain, ckpt)
+    _run_twice(start)
+    return read_stored(spark, chain.metrics, schemas.SOCIAL_SESSION_METRICS)

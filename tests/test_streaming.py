@@ -59,3 +59,31 @@ def test_social_instances_equal_build(spark, split_dir, duck001):
 def test_daily_active_users_equal_batch(spark, split_dir, duck001):
     got = streams.streaming_daily_active_users(spark, split_dir, max_files_per_trigger=1)
     assert_same_rows(got, duck001.execute(reference_sql("daily_active_users")).df())
+
+
+def test_social_metrics_equal_build(spark, split_dir, duck001):
+    got = streams.streaming_social_metrics(spark, split_dir, max_files_per_trigger=1)
+    assert_same_rows(got, duck001.execute(reference_sql("social_session_metrics")).df())
+
+
+def test_social_chain_tables_equal_builds(spark, split_dir, duck001):
+    from playtrace import schemas
+    from playtrace.plans.workspace import Warehouse
+    from playtrace.sources.tables import TablePaths, read_input, read_stored
+    from playtrace.streaming.social_metrics import SocialChain, maintain_social_metrics, tagged_stream
+    from playtrace.streaming.sources import conformed_feed_stream, input_stream
+    paths, wh = TablePaths.in_folder(split_dir), Warehouse.fresh(spark, "chain-test")
+    chain = SocialChain(wh.table("chain"))
+    stream = tagged_stream(conformed_feed_stream(spark, paths, max_files_per_trigger=2),
+                           input_stream(spark, paths, "social_feed", max_files_per_trigger=1))
+    q = maintain_social_metrics(spark, stream, read_input(spark, paths, "campaign_users"), chain,
+                                wh.table("_checkpoints/chain"))
+    q.awaitTermination()
+    for location, schema, target in [
+        (chain.properties, schemas.PLAY_SESSION_PROPERTIES, "play_session_properties"),
+        (chain.instances, schemas.SOCIAL_SESSION_INSTANCES, "social_session_instances"),
+        (chain.creators, schemas.SOCIAL_SESSION_CREATORS, "social_session_creators"),
+        (chain.interactions, schemas.SOCIAL_SESSION_INTERACTIONS, "social_session_interactions"),
+        (chain.metrics, schemas.SOCIAL_SESSION_METRICS, "social_session_metrics"),
+    ]:
+        assert_same_rows(read_stored(spark, location, schema), duck001.execute(reference_sql(target)).df())
