@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from playtrace import schemas
 
-from playtrace.operators.social import attach_campaign, metric_measures
+from playtrace.operators.social import attach_campaign
 from playtrace.operators.users import count_distinct_with_null
 
 

@@ -1,7 +1,7 @@
 """Plain-SQL statements of what the models compute, for checking them.
 
 Each ``.sql`` file beside the operators is one SELECT over named inputs (raw
-tables or other statements).  ``reference_sql`` chains a statement with every
+tables or other statements).  ``chained_sql`` chains a statement with every
 statement it depends on as WITH clauses, giving one query over the raw tables.
 The statements are written with window functions where the Spark operators use
 grouped aggregates, so the two forms check each other.
@@ -78,7 +78,7 @@ def _order(target: str, deps: dict[str, tuple[str, ...]]) -> list[str]:
     return seen
 
 
-def reference_sql(target: str, feeds: dict[str, str] | None = None, final: str | None = None,
+def chained_sql(target: str, feeds: dict[str, str] | None = None, final: str | None = None,
                   extra: dict[str, tuple[str, ...]] | None = None) -> str:
     """One query computing ``target`` from the raw tables.
 

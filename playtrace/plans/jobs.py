@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from playtrace import schemas
-from playtrace.operators.play_sessions import play_session_properties, user_acquisition_dates
-from playtrace.operators.social import (social_session_creators, social_session_instances,
-                                        social_session_interactions, social_session_metrics)
+from playtrace.operators.play_sessions import user_acquisition_dates
+from playtrace.operators.social import social_session_metrics
 from playtrace.plans import models, pipeline
 from playtrace.plans.workspace import Warehouse
 from playtrace.sources.feeds import STANDARD_READINGS, TOPIC3_READINGS, DateScope, conformed_feeds

@@ -70,4 +70,4 @@ def assert_same_rows(df: DataFrame, other: pd.DataFrame, limit: int = 10) -> Non
         only_a = list((a - b).items())[:limit]
         only_b = list((b - a).items())[:limit]
         raise AssertionError(f"rows differ: {sum(a.values())} vs {sum(b.values())}\n"
-                             f"only in Spark: {only_a}\nonly in reference: {only_b}")
+                             f"only in Spark: {only_a}\nonly in the SQL result: {only_b}")

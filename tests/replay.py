@@ -8,7 +8,7 @@ import datetime as dt
 
 import duckdb
 
-from playtrace.operators.reference_sql import STANDARD_FEEDS, statement
+from playtrace.operators.statements import STANDARD_FEEDS, statement
 
 
 class Replay:

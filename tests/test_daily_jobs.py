@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from playtrace.operators.reference_sql import reference_sql
+from playtrace.operators.statements import chained_sql
 from playtrace.plans import jobs
 from tests.conftest import duck_over
 from tests.frames import assert_same_rows
@@ -35,7 +35,7 @@ def test_properties_upsert_matches_replay_and_build(spark, sf001, replay, duck00
         replay.upsert_properties(d)
     result = jobs.play_session_properties_upsert(spark, sf001)
     assert_same_rows(result, replay.table("props_t"))
-    assert_same_rows(result, duck001.execute(reference_sql("play_session_properties")).df())
+    assert_same_rows(result, duck001.execute(chained_sql("play_session_properties")).df())
 
 
 def test_instances_daily_matches_replay(spark, sf001, replay):
@@ -60,12 +60,12 @@ def test_creators_daily_matches_replay(spark, sf001, replay, exclude_by):
 
 def test_interactions_daily_equals_build(spark, sf001, duck001):
     assert_same_rows(jobs.social_session_interactions_daily(spark, sf001),
-                     duck001.execute(reference_sql("social_session_interactions")).df())
+                     duck001.execute(chained_sql("social_session_interactions")).df())
 
 
 def test_metrics_daily_equals_build(spark, sf001, duck001):
     assert_same_rows(jobs.social_session_metrics_daily(spark, sf001),
-                     duck001.execute(reference_sql("social_session_metrics")).df())
+                     duck001.execute(chained_sql("social_session_metrics")).df())
 
 
 def _pipeline_replay(replay: Replay, run_dates, before, creators_by="user"):
@@ -91,7 +91,7 @@ def test_backfill_matches_replay(spark, sf001, replay):
 
 def test_full_history_rebuild_equals_build(spark, sf001, duck001):
     assert_same_rows(jobs.full_history_rebuild(spark, sf001),
-                     duck001.execute(reference_sql("social_session_metrics")).df())
+                     duck001.execute(chained_sql("social_session_metrics")).df())
 
 
 def test_user_properties_daily_equals_properties_over_daily_sessions(spark, sf001, replay):
@@ -99,6 +99,6 @@ def test_user_properties_daily_equals_properties_over_daily_sessions(spark, sf00
     for d in DATES:
         replay.refresh_properties(d)
     replay.q("CREATE OR REPLACE TEMP VIEW play_session_properties AS SELECT * FROM props_t")
-    from playtrace.operators.reference_sql import statement
+    from playtrace.operators.statements import statement
     expected = replay.q(statement("user_properties")).df()
     assert_same_rows(jobs.user_properties_daily(spark, sf001), expected)

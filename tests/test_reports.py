@@ -8,7 +8,7 @@ from collections import defaultdict, deque
 
 import pytest
 
-from playtrace.operators.reference_sql import reference_sql
+from playtrace.operators.statements import chained_sql
 from playtrace.plans import reports
 from tests.frames import assert_same_rows
 
@@ -26,7 +26,7 @@ EXACT = [
 @pytest.mark.parametrize("name", EXACT)
 def test_report_matches_statement(spark, sf01, duck01, name):
     result = getattr(reports, name)(spark, sf01)
-    assert_same_rows(result, duck01.execute(reference_sql(name)).df())
+    assert_same_rows(result, duck01.execute(chained_sql(name)).df())
 
 
 def _within(est: int, exact: int) -> bool:
@@ -34,7 +34,7 @@ def _within(est: int, exact: int) -> bool:
 
 
 def test_approx_daily_active_users_within_bound(spark, sf01, duck01):
-    exact = {(r.date, r.game): r.active_users for r in duck01.execute(reference_sql("daily_active_users")).df().itertuples()}
+    exact = {(r.date, r.game): r.active_users for r in duck01.execute(chained_sql("daily_active_users")).df().itertuples()}
     approx = {(r.date, r.game): r.active_users for r in reports.approx_daily_active_users(spark, sf01).collect()}
     assert set(approx) == {(k[0].date() if hasattr(k[0], "date") else k[0], k[1]) for k in exact}
     exact = {(k[0].date() if hasattr(k[0], "date") else k[0], k[1]): v for k, v in exact.items()}
@@ -43,7 +43,7 @@ def test_approx_daily_active_users_within_bound(spark, sf01, duck01):
 
 def test_approx_social_metrics_within_bound(spark, sf01, duck01):
     from playtrace import schemas
-    exact_df = duck01.execute(reference_sql("social_session_metrics")).df()
+    exact_df = duck01.execute(chained_sql("social_session_metrics")).df()
     keys = schemas.METRIC_KEYS
 
     def key(row):
@@ -57,7 +57,7 @@ def test_approx_social_metrics_within_bound(spark, sf01, duck01):
 
 
 def test_session_length_quantiles_within_rank_bound(spark, sf01, duck01):
-    lengths = duck01.execute(reference_sql("session_lengths")).df()
+    lengths = duck01.execute(chained_sql("session_lengths")).df()
     by_game = defaultdict(list)
     for g, length in zip(lengths["game"], lengths["length"]):
         by_game[g].append(int(length))
@@ -74,7 +74,7 @@ def test_session_length_quantiles_within_rank_bound(spark, sf01, duck01):
 
 
 def test_components_match_union_find(spark, sf001, duck001):
-    inst = duck001.execute(reference_sql("social_session_instances")).df()
+    inst = duck001.execute(chained_sql("social_session_instances")).df()
     parent: dict = {}
 
     def find(x):
@@ -105,8 +105,8 @@ def test_components_match_union_find(spark, sf001, duck001):
 
 
 def test_referral_generations_match_bfs(spark, sf001, duck001):
-    inter = duck001.execute(reference_sql("social_session_interactions")).df()
-    creators = duck001.execute(reference_sql("social_session_creators")).df()
+    inter = duck001.execute(chained_sql("social_session_interactions")).df()
+    creators = duck001.execute(chained_sql("social_session_creators")).df()
     edges = defaultdict(set)
     nodes = set()
     targets = set()

@@ -40,7 +40,7 @@ def _fresh(spark, paths, name):
 @pytest.fixture(scope="module")
 def uninterrupted(spark, sf001):
     paths = TablePaths.in_folder(sf001)
-    wh = _fresh(spark, paths, "restart-reference")
+    wh = _fresh(spark, paths, "restart-uninterrupted")
     pipeline.daily_refresh(spark, paths, wh, RUN, creators_by="session")
     return _state(spark, wh)
 

@@ -9,7 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from playtrace.operators.reference_sql import reference_sql
+from playtrace.operators.statements import chained_sql
 from playtrace.plans import streams
 from tests.conftest import INPUT_TABLES
 from tests.frames import assert_same_rows
@@ -38,32 +38,32 @@ def split_dir(sf001):
 
 def test_feed_landing_equals_conformed_union(spark, split_dir, duck001):
     got = streams.streaming_feed_landing(spark, split_dir, max_files_per_trigger=1)
-    assert_same_rows(got, duck001.execute(reference_sql("conformed_events")).df())
+    assert_same_rows(got, duck001.execute(chained_sql("conformed_events")).df())
 
 
 def test_event_enrichment_equals_batch(spark, split_dir, duck001):
     got = streams.streaming_event_enrichment(spark, split_dir, max_files_per_trigger=1)
-    assert_same_rows(got, duck001.execute(reference_sql("enriched_events")).df())
+    assert_same_rows(got, duck001.execute(chained_sql("enriched_events")).df())
 
 
 def test_play_session_properties_equal_build(spark, split_dir, duck001):
     got = streams.streaming_play_session_properties(spark, split_dir, max_files_per_trigger=1)
-    assert_same_rows(got, duck001.execute(reference_sql("play_session_properties")).df())
+    assert_same_rows(got, duck001.execute(chained_sql("play_session_properties")).df())
 
 
 def test_social_instances_equal_build(spark, split_dir, duck001):
     got = streams.streaming_social_instances(spark, split_dir, max_files_per_trigger=1)
-    assert_same_rows(got, duck001.execute(reference_sql("social_session_instances")).df())
+    assert_same_rows(got, duck001.execute(chained_sql("social_session_instances")).df())
 
 
 def test_daily_active_users_equal_batch(spark, split_dir, duck001):
     got = streams.streaming_daily_active_users(spark, split_dir, max_files_per_trigger=1)
-    assert_same_rows(got, duck001.execute(reference_sql("daily_active_users")).df())
+    assert_same_rows(got, duck001.execute(chained_sql("daily_active_users")).df())
 
 
 def test_social_metrics_equal_build(spark, split_dir, duck001):
     got = streams.streaming_social_metrics(spark, split_dir, max_files_per_trigger=1)
-    assert_same_rows(got, duck001.execute(reference_sql("social_session_metrics")).df())
+    assert_same_rows(got, duck001.execute(chained_sql("social_session_metrics")).df())
 
 
 def test_social_chain_tables_equal_builds(spark, split_dir, duck001):
@@ -86,4 +86,4 @@ def test_social_chain_tables_equal_builds(spark, split_dir, duck001):
         (chain.interactions, schemas.SOCIAL_SESSION_INTERACTIONS, "social_session_interactions"),
         (chain.metrics, schemas.SOCIAL_SESSION_METRICS, "social_session_metrics"),
     ]:
-        assert_same_rows(read_stored(spark, location, schema), duck001.execute(reference_sql(target)).df())
+        assert_same_rows(read_stored(spark, location, schema), duck001.execute(chained_sql(target)).df())
