@@ -110,3 +110,15 @@ def session_length_quantiles(conformed: DataFrame, accuracy: int = 10000) -> Dat
     out = sessions.groupBy("game").agg(F.count("*").cast("bigint").alias("sessions"), q.alias("q"))
     return out.select("game", "sessions", *[F.col("q")[i].cast("bigint").alias(n)
                                              for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+def session_channel_switches(properties: DataFrame) -> DataFrame:
+    """Per acquisition day and game: play sessions, sessions seen on more than one
+    channel, and the extra property rows those switches add (one row per channel)."""
+    per = (properties.filter(F.col("play_session_id").isNotNull())
+           .groupBy("play_session_id", F.col("acquisition_date").alias("date"), F.col("first_game").alias("game"))
+           .agg(F.count("*").alias("_ids")))
+    return per.groupBy("date", "game").agg(
+        F.count("*").cast("bigint").alias("sessions"),
+        F.sum(F.when(F.col("_ids") > 1, 1).otherwise(0)).cast("bigint").alias("switching_sessions"),
+        (F.sum("_ids") - F.count("*")).cast("bigint").alias("extra_rows"))

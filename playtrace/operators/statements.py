@@ -48,6 +48,7 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "viral_coefficient_by_campaign": ("campaign_matches",),
     "country_mismatch_dropouts": ("social_session_instances", "social_session_creators"),
     "heavy_hitter_social_sessions": (),
+    "session_channel_switches": ("play_session_properties",),
 }
 
 STANDARD_FEEDS = {"floor": "2020-09-10", "third_table": "topic2_events", "third_floor": "2022-04-01",

@@ -163,6 +163,11 @@ def session_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return session_reports.session_length_quantiles(s.conformed())
 
 
+def session_channel_switches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per acquisition day and game: sessions that switched channel part-way."""
+    return session_reports.session_channel_switches(Stored(spark, source_dir, "session_channel_switches").properties())
+
+
 # ---- activity and feed quality --------------------------------------------------------
 
 def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:

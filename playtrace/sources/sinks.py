@@ -55,14 +55,16 @@ def hash_layout(df: DataFrame, partition_col: str, cluster_by: Sequence[str] = (
 
     With ``keep_together`` the hash key is the partition column plus those
     columns, so each group's rows share one file; otherwise a row hash spreads
-    any hot slice evenly over all tasks.
+    any hot slice evenly over all tasks.  The task count is left to adaptive
+    execution, which coalesces a small daily batch into few files instead of
+    one per configured shuffle partition.
     """
     order = [partition_col, *cluster_by]
     if keep_together:
         key = [F.col(partition_col), *[F.col(c) for c in keep_together]]
     else:
         key = [F.col(partition_col), F.xxhash64(*[F.col(c) for c in df.columns])]
-    return df.repartition(_tasks(df), *key).sortWithinPartitions(*order)
+    return df.repartition(*key).sortWithinPartitions(*order)
 
 
 def write_full(df: DataFrame, location: str, partition_col: str, schema: T.StructType,

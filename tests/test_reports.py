@@ -19,7 +19,7 @@ EXACT = [
     "app_version_adoption", "time_to_first_purchase", "daily_active_users", "late_row_restatement_plan",
     "feed_quality_profile", "creator_tie_audit", "creator_acquisition_lag", "session_age_distribution",
     "social_session_reach", "top_creators", "campaign_social_summary", "viral_coefficient_by_campaign",
-    "country_mismatch_dropouts", "heavy_hitter_social_sessions",
+    "country_mismatch_dropouts", "heavy_hitter_social_sessions", "session_channel_switches",
 ]
 
 
