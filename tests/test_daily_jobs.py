@@ -102,3 +102,10 @@ def test_user_properties_daily_equals_properties_over_daily_sessions(spark, sf00
     from playtrace.operators.statements import statement
     expected = replay.q(statement("user_properties")).df()
     assert_same_rows(jobs.user_properties_daily(spark, sf001), expected)
+
+
+def test_daily_refresh_restart_matches_idempotent_replay(spark, sf001, replay):
+    d = jobs.REFRESH_DATE
+    _pipeline_replay(replay, [d], d, creators_by="session")
+    expected = replay.q(f"SELECT * FROM metrics_t WHERE date_interaction IN {Replay.days(d)}").df()
+    assert_same_rows(jobs.daily_refresh_restart(spark, sf001), expected)

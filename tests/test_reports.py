@@ -129,3 +129,67 @@ def test_referral_generations_match_bfs(spark, sf001, duck001):
     expected = {n: depth.get(n) for n in nodes}
     got = {(r.game, r.user_id): r.generation for r in reports.referral_generations(spark, sf001).collect()}
     assert got == expected
+
+
+def _referral_graph(duck):
+    inter = duck.execute(chained_sql("social_session_interactions")).df()
+    creators = duck.execute(chained_sql("social_session_creators")).df()
+    edges = defaultdict(set)
+    nodes, targets = set(), set()
+    for g, u, c in zip(inter["game"], inter["user_id"], inter["session_creator"]):
+        for x in (u, c):
+            if x is not None:
+                nodes.add((g, x))
+        if u is not None and c is not None and u != c:
+            edges[(g, c)].add((g, u))
+            targets.add((g, u))
+    roots = {(g, u) for g, u in zip(creators["game"], creators["user_id"]) if u is not None} - targets
+    return nodes, edges, roots
+
+
+def test_transitive_campaign_credit_matches_bfs(spark, sf001, duck001):
+    nodes, edges, roots = _referral_graph(duck001)
+    origin = {r: (r[1], 0) for r in roots}
+    frontier = set(roots)
+    depth = 0
+    while frontier:
+        depth += 1
+        reached = {}
+        for n in frontier:
+            for m in edges[n]:
+                if m not in origin:
+                    o = origin[n][0]
+                    reached[m] = min(reached.get(m, o), o)
+        for m, o in reached.items():
+            origin[m] = (o, depth)
+        frontier = set(reached)
+    labels = duck001.execute("SELECT DISTINCT user_id, campaign_name, adset_id, ad_id FROM campaign_users "
+                             "WHERE campaign_name IS NOT NULL").fetchall()
+    by_user = defaultdict(list)
+    for u, c, a, ad in labels:
+        by_user[u].append((c, a, ad))
+    expected = sorted((g, u, o, d, *lab) for (g, u), (o, d) in origin.items() for lab in by_user[o])
+    got = sorted(tuple(r) for r in reports.transitive_campaign_credit(spark, sf001).collect())
+    assert got == expected
+
+
+def test_influence_rank_matches_power_iteration(spark, sf001, duck001):
+    nodes, edges, _ = _referral_graph(duck001)
+    indeg = defaultdict(int)
+    for src, dsts in edges.items():
+        for d in dsts:
+            indeg[d] += 1
+    score = {n: 1.0 for n in nodes}
+    for _ in range(20):
+        score = {n: 0.15 + 0.85 * sum(score[u] / indeg[u] for u in edges.get(n, ())) for n in nodes}
+    per_game = defaultdict(lambda: [0.0, 0])
+    for (g, _), s in score.items():
+        per_game[g][0] += s
+        per_game[g][1] += 1
+    expected = {(g, u): (len(edges[(g, u)]), s * per_game[g][1] / per_game[g][0])
+                for (g, u), s in score.items() if edges.get((g, u))}
+    got = {(r.game, r.session_creator): (r.direct_participants, r.influence_score)
+           for r in reports.influence_rank(spark, sf001).collect()}
+    assert set(got) == set(expected)
+    for k, (n, s) in expected.items():
+        assert got[k][0] == n and abs(got[k][1] - s) < 1e-9 * max(1.0, s)
