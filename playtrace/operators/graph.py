@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-MAX_ROUNDS = 200
-
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a round's result in the reliable checkpoint folder."""
@@ -24,13 +22,15 @@ def social_graph_components(instances: DataFrame) -> DataFrame:
     Min-label propagation over the bipartite (session, user) graph: every user
     starts labelled with itself; a session takes the least label of its users,
     a user the least label of its sessions.  A round is two grouped minimums,
-    which combine map-side, so a hot session costs one partial per task.
+    which combine map-side, so a hot session costs one partial per task.  Labels
+    only decrease, so the loop ends; it runs as many rounds as the widest
+    component needs, with no cap.
     """
     links = (instances.filter(F.col("user_id").isNotNull())
              .select("game", "social_session_id", "user_id").distinct())
     links = _cut(links)
     labels = _cut(links.select("game", "user_id").distinct().withColumn("component", F.col("user_id")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         session_label = (links.join(labels, ["game", "user_id"])
                          .groupBy("game", "social_session_id").agg(F.min("component").alias("s_label")))
         proposed = (links.join(session_label, ["game", "social_session_id"])
@@ -82,7 +82,7 @@ def breadth_first(edges: DataFrame, sources: DataFrame, carry: list[str] | None
     visited = _cut(frontier.withColumn("generation", F.lit(0)))
     frontier = visited
     depth = 0
-    while depth < MAX_ROUNDS:
+    while True:
         depth += 1
         step = (frontier.select("game", F.col("user_id").alias("src"), *carry)
                 .join(edges, ["game", "src"]).select("game", F.col("dst").alias("user_id"), *carry))

@@ -284,5 +284,5 @@ def user_properties_daily(spark: SparkSession, source_dir: str,
     models.build_properties(spark, paths, wh, scope=DateScope(before=first))
     models.refresh_user_properties(spark, wh)
     for d in date_range(first, last):
-        models.refresh_user_properties(spark, wh, models.refresh_properties(spark, paths, wh, d))
+        models.refresh_user_properties(spark, wh, models.refresh_properties(spark, paths, wh, d, keep_added=True))
     return read_stored(spark, wh.user_properties, schemas.USER_PROPERTIES)

@@ -100,22 +100,26 @@ def build_all(spark: SparkSession, paths: TablePaths, wh: Warehouse, before: dt.
 # ---- daily steps -------------------------------------------------------------------
 
 def refresh_properties(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_date: dt.date,
-                       readings: Sequence[FeedReading] = STANDARD_READINGS) -> DataFrame:
+                       readings: Sequence[FeedReading] = STANDARD_READINGS,
+                       keep_added: bool = False) -> DataFrame | None:
     """Insert-only: rows dated D-1 or D whose id is not stored yet are aggregated
-    per session and appended; stored rows never change.  Returns the added rows."""
-    added = new_properties(spark, paths, wh, run_date, readings)
+    per session and appended; stored rows never change.  With ``keep_added`` the
+    added rows are returned (checkpointed, so they stay readable after the append)."""
+    added = new_properties(spark, paths, wh, run_date, readings, keep_added)
     append_rows(added, wh.properties, "acquisition_date", schemas.PLAY_SESSION_PROPERTIES,
                 keep_together=["play_session_id"])
-    return added
+    return added if keep_added else None
 
 
 def new_properties(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_date: dt.date,
-                   readings: Sequence[FeedReading] = STANDARD_READINGS) -> DataFrame:
+                   readings: Sequence[FeedReading] = STANDARD_READINGS, materialise: bool = True) -> DataFrame:
     """The session rows a run appends: rows dated D-1 or D whose id is not stored,
-    aggregated per session, checkpointed so they stay readable after the append."""
+    aggregated per session.  ``materialise`` checkpoints them, since recomputing
+    them after the append would find their ids stored."""
     rows = conformed_feeds(spark, paths, readings, DateScope(dates=two_days(run_date)))
     fresh = new_keys_only(spark, rows, wh.properties, ["id"], schemas.PLAY_SESSION_PROPERTIES)
-    return play_session_properties(fresh).checkpoint(eager=True)
+    props = play_session_properties(fresh)
+    return props.checkpoint(eager=True) if materialise else props
 
 
 def upsert_properties(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_date: dt.date,

@@ -15,11 +15,20 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, else its table warehouse folder."""
-    root = (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-            or spark.conf.get("spark.sql.warehouse.dir", None))
+    """The session's shared checkpoint folder, else its table warehouse folder.
+
+    Reliable checkpoints (used to cut lineage) need a checkpoint folder; when the
+    session names none, one is set inside the warehouse folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored tables")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored tables")
+        root = f"{warehouse.rstrip('/')}/_playtrace"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{root.rstrip('/')}/_checkpoints")
     return root.rstrip("/")
 
 
