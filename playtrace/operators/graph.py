@@ -22,7 +22,9 @@ def social_graph_components(instances: DataFrame) -> DataFrame:
     Min-label propagation over the bipartite (session, user) graph: every user
     starts labelled with itself; a session takes the least label of its users,
     a user the least label of its sessions.  A round is two grouped minimums,
-    which combine map-side, so a hot session costs one partial per task.  Labels
+    which combine map-side, so a hot session costs one partial per task; the
+    round's result carries a changed flag, so the convergence test is a scan of
+    the checkpoint rather than another join.  Labels
     only decrease, so the loop ends; it runs as many rounds as the widest
     component needs, with no cap.
     """
@@ -35,13 +37,11 @@ def social_graph_components(instances: DataFrame) -> DataFrame:
                          .groupBy("game", "social_session_id").agg(F.min("component").alias("s_label")))
         proposed = (links.join(session_label, ["game", "social_session_id"])
                     .groupBy("game", "user_id").agg(F.min("s_label").alias("new_label")))
-        nxt = labels.join(proposed, ["game", "user_id"], "left").select(
-            "game", "user_id", F.least("component", F.coalesce("new_label", "component")).alias("component"))
-        nxt = _cut(nxt)
-        changed = nxt.join(labels.withColumnRenamed("component", "old"), ["game", "user_id"]).filter(
-            F.col("component") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
+        nxt = _cut(proposed.join(labels, ["game", "user_id"]).select(
+            "game", "user_id", F.least("component", "new_label").alias("component"),
+            (F.col("new_label") < F.col("component")).alias("_changed")))
+        labels = nxt.select("game", "user_id", "component")
+        if nxt.filter(F.col("_changed")).isEmpty():
             break
     sizes = labels.groupBy("game", "component").agg(F.count("*").cast("bigint").alias("component_size"))
     return labels.join(sizes, ["game", "component"]).select("game", "user_id", "component", "component_size")
