@@ -13,7 +13,6 @@ from playtrace.operators import activity, graph, session_reports, social_reports
 from playtrace.plans import models
 from playtrace.plans.workspace import Warehouse
 from playtrace.sources.feeds import ALL_ACTIVITY_TABLES, conformed_feeds
-from playtrace.sources.sinks import write_full
 from playtrace.sources.tables import TablePaths, read_input, read_stored
 
 _ORDER = ("properties", "instances", "creators", "interactions")
@@ -62,17 +61,13 @@ class Stored:
         return read_stored(self.spark, self.wh.interactions, schemas.SOCIAL_SESSION_INTERACTIONS)
 
     def conformed(self) -> DataFrame:
-        if "conformed" not in self._built:
-            write_full(conformed_feeds(self.spark, self.paths), self.wh.conformed, "date", schemas.CONFORMED_EVENTS)
-            self._built.add("conformed")
-        return read_stored(self.spark, self.wh.conformed, schemas.CONFORMED_EVENTS)
+        """The conformed feeds, read from the raw tables (pruned scans) rather than
+        stored: a second copy of every event would cost more than rescanning."""
+        return conformed_feeds(self.spark, self.paths)
 
     def user_properties(self) -> DataFrame:
-        if "user_properties" not in self._built:
-            up = users.user_properties(self.properties())
-            up.write.mode("overwrite").parquet(self.wh.user_properties)
-            self._built.add("user_properties")
-        return read_stored(self.spark, self.wh.user_properties, schemas.USER_PROPERTIES)
+        """User properties aggregated from the stored session properties."""
+        return users.user_properties(self.properties())
 
     def labels(self) -> DataFrame:
         return read_input(self.spark, self.paths, "campaign_users")
