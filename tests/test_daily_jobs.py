@@ -109,3 +109,30 @@ def test_daily_refresh_restart_matches_idempotent_replay(spark, sf001, replay):
     _pipeline_replay(replay, [d], d, creators_by="session")
     expected = replay.q(f"SELECT * FROM metrics_t WHERE date_interaction IN {Replay.days(d)}").df()
     assert_same_rows(jobs.daily_refresh_restart(spark, sf001), expected)
+
+
+@pytest.fixture()
+def odd_dir():
+    import os
+    from tests.conftest import data_root
+    return os.path.join(data_root(), "odd")
+
+
+def test_instances_daily_matches_replay_on_odd_tables(spark, odd_dir):
+    replay = Replay(duck_over(odd_dir))
+    replay.build_instances(f"date < DATE '{FIRST}' AND date >= DATE '2022-01-01'")
+    for d in DATES:
+        replay.refresh_instances(d)
+    assert_same_rows(jobs.social_session_instances_daily(spark, odd_dir), replay.table("inst_t"))
+
+
+@pytest.mark.parametrize("exclude_by", ["user", "session"])
+def test_creators_daily_matches_replay_on_odd_tables(spark, odd_dir, exclude_by):
+    replay = Replay(duck_over(odd_dir))
+    replay.build_properties()
+    replay.build_instances("date >= DATE '2022-01-01'")
+    replay.build_creators(f"date < DATE '{FIRST}'")
+    for d in DATES:
+        replay.refresh_creators(d, exclude_by)
+    job = jobs.social_session_creators_daily if exclude_by == "user" else jobs.social_session_creators_by_session
+    assert_same_rows(job(spark, odd_dir), replay.table("creators_t"))
