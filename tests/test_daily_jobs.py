@@ -136,3 +136,19 @@ def test_creators_daily_matches_replay_on_odd_tables(spark, odd_dir, exclude_by)
         replay.refresh_creators(d, exclude_by)
     job = jobs.social_session_creators_daily if exclude_by == "user" else jobs.social_session_creators_by_session
     assert_same_rows(job(spark, odd_dir), replay.table("creators_t"))
+
+
+def test_empty_first_load_then_a_day(spark, sf001, replay):
+    from playtrace.plans import pipeline
+    from playtrace.plans.workspace import Warehouse
+    from playtrace.sources.tables import TablePaths, read_stored
+    from playtrace import schemas
+    d, nothing_before = jobs.REFRESH_DATE, dt.date(2000, 1, 1)
+    paths, wh = TablePaths.in_folder(sf001), Warehouse.fresh(spark, "empty-first-load")
+    assert pipeline.full_rebuild(spark, paths, wh, before=nothing_before).count() == 0
+    assert read_stored(spark, wh.properties, schemas.PLAY_SESSION_PROPERTIES).columns == \
+        schemas.PLAY_SESSION_PROPERTIES.fieldNames()
+    pipeline.daily_refresh(spark, paths, wh, d)
+    _pipeline_replay(replay, [d], nothing_before)
+    assert_same_rows(read_stored(spark, wh.properties, schemas.PLAY_SESSION_PROPERTIES), replay.table("props_t"))
+    assert_same_rows(read_stored(spark, wh.metrics, schemas.SOCIAL_SESSION_METRICS), replay.table("metrics_t"))
