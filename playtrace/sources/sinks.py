@@ -30,22 +30,17 @@ from pyspark.sql import types as T
 from playtrace.sources.tables import path_exists, read_stored, read_table
 
 
-def _tasks(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def range_layout(df: DataFrame, partition_col: str, cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Layout for a whole-table write: range-partition on the partition column and
-    the cluster columns, ending in a row hash, then sort within each task.
+def table_layout(df: DataFrame, partition_col: str, cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Layout for a whole-table write: rebalance on the partition column, then
+    sort within each task by the partition and cluster columns.
 
-    Each task covers a narrow key range, so a date is written by few tasks and
-    files stay few and large, while the hash tail splits one very large
-    (date, game, country) slice over several tasks instead of one.
+    Rebalancing hashes each date to one task, and adaptive execution coalesces
+    small dates and splits an oversized one into tasks of the advisory size, so
+    files stay few and large while a huge day or a hot (game, country) slice
+    never lands in a single task.  Unlike range partitioning it needs no
+    sampling pass over the input.
     """
-    order = [partition_col, *cluster_by]
-    tail = F.xxhash64(*[F.col(c) for c in df.columns])
-    return (df.repartitionByRange(_tasks(df), *[F.col(c) for c in order], tail)
-              .sortWithinPartitions(*order))
+    return df.hint("rebalance", partition_col).sortWithinPartitions(partition_col, *cluster_by)
 
 
 def hash_layout(df: DataFrame, partition_col: str, cluster_by: Sequence[str] = (),
@@ -71,7 +66,7 @@ def write_full(df: DataFrame, location: str, partition_col: str, schema: T.Struc
                cluster_by: Sequence[str] = ()) -> None:
     """Replace the whole table at ``location`` with ``df``, partitioned by date."""
     out = df.select(*schema.fieldNames())
-    range_layout(out, partition_col, cluster_by).write.partitionBy(partition_col).mode("overwrite").parquet(location)
+    table_layout(out, partition_col, cluster_by).write.partitionBy(partition_col).mode("overwrite").parquet(location)
 
 
 def append_rows(df: DataFrame, location: str, partition_col: str, schema: T.StructType,
@@ -186,7 +181,7 @@ def replace_groups(spark: SparkSession, df: DataFrame, groups: DataFrame, locati
     key = list(key)
     out = df.select(*schema.fieldNames())
     if not path_exists(spark, location):
-        range_layout(out, partition_col, cluster_by).write.partitionBy(partition_col).mode("overwrite").parquet(location)
+        table_layout(out, partition_col, cluster_by).write.partitionBy(partition_col).mode("overwrite").parquet(location)
         return
     stored = read_stored(spark, location, schema)
     staged_path = _staging_path(location)
