@@ -20,8 +20,9 @@ from playtrace.operators.social import (SOCIAL_HISTORY_START, creator_candidates
                                         social_session_interactions, social_session_metrics)
 from playtrace.plans.workspace import Warehouse
 from playtrace.sources.feeds import STANDARD_READINGS, DateScope, FeedReading, conformed_feeds
-from playtrace.sources.sinks import (append_rows, new_keys_only, overwrite_partitions, upsert_by_key,
-                                     write_full)
+from playtrace.operators.users import user_properties
+from playtrace.sources.sinks import (append_rows, new_keys_only, overwrite_partitions, replace_groups,
+                                     upsert_by_key, write_full)
 from playtrace.sources.tables import TablePaths, read_input, read_stored
 
 INSTANCE_CLUSTER = ("game", "country_code")
@@ -208,8 +209,6 @@ def refresh_user_properties(spark: SparkSession, wh: Warehouse, added: DataFrame
     replaced; without it the table is rebuilt.  Either way the table equals
     user properties over the stored session table.
     """
-    from playtrace.operators.users import user_properties
-    from playtrace.sources.sinks import replace_groups
     props = read_stored(spark, wh.properties, schemas.PLAY_SESSION_PROPERTIES)
     if added is None:
         write_full(user_properties(props), wh.user_properties, "acquisition_date", schemas.USER_PROPERTIES)
