@@ -115,3 +115,44 @@ def test_social_chain_case(spark):
         assert sum(getattr(by[(10, c)], f"d{a}_social_retarget") for a in range(8)) == 0
     same_game = social_session_metrics(inter, labels, match_game=True).collect()
     assert {r.campaign_name for r in same_game} == {"c1"}
+
+
+def _write_feeds(root, sf001, topic1_rows):
+    """Input folder with made-up topic1 rows and empty other tables (same schemas as the real ones)."""
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from tests.conftest import INPUT_TABLES
+    for name in INPUT_TABLES:
+        schema = pq.read_schema(os.path.join(sf001, f"{name}.parquet"))
+        if name == "topic1_events":
+            cols = {f.name: [r.get(f.name) for r in topic1_rows] for f in schema}
+            table = pa.table(cols, schema=schema)
+        else:
+            table = schema.empty_table()
+        pq.write_table(table, os.path.join(root, f"{name}.parquet"))
+
+
+def test_stored_session_is_frozen_but_upsert_revises_it(spark, sf001):
+    import tempfile
+
+    from playtrace.plans import models
+    from playtrace.plans.workspace import Warehouse
+    from playtrace.sources.tables import TablePaths, read_stored
+    day = dt.date(2022, 4, 20)
+    ts = lambda h: dt.datetime(2022, 4, 20, h, tzinfo=dt.timezone.utc)
+    start = dict(date=day, time=ts(10), play_session_id="p1", channel="web", game="g", event="session_start",
+                 user_id="u1")
+    buy = dict(start, time=ts(11), event="iap_request_payment_success")
+    before, after = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_feeds(before, sf001, [start])
+    _write_feeds(after, sf001, [start, buy])
+    for refresh, expected in ((models.refresh_properties, None), (models.upsert_properties, ts(11))):
+        wh = Warehouse.fresh(spark, "frozen")
+        models.build_properties(spark, TablePaths.in_folder(before), wh)
+        refresh(spark, TablePaths.in_folder(after), wh, day)
+        rows = read_stored(spark, wh.properties, schemas.PLAY_SESSION_PROPERTIES).collect()
+        assert len(rows) == 1
+        got = rows[0].first_purchase_time
+        assert (got is None) if expected is None else (got == expected.replace(tzinfo=None))
