@@ -156,3 +156,36 @@ def test_stored_session_is_frozen_but_upsert_revises_it(spark, sf001):
         assert len(rows) == 1
         got = rows[0].first_purchase_time
         assert (got is None) if expected is None else (got == expected.replace(tzinfo=None))
+
+
+def test_per_user_exclusion_adds_a_later_creator(spark, sf001):
+    import os
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from playtrace.plans import models
+    from playtrace.plans.workspace import Warehouse
+    from playtrace.sources.tables import TablePaths, read_stored
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    acquire = dict(date=dt.date(2024, 1, 1), time=dt.datetime(2024, 1, 1, 9, tzinfo=dt.timezone.utc),
+                   play_session_id="pa", channel="anonymous_channel", game="g", event="session_start", user_id="A")
+    _write_feeds(root, sf001, [acquire])
+    social = _social(spark).toPandas()
+    import pyarrow as pa
+    schema = pq.read_schema(os.path.join(sf001, "social_feed.parquet"))
+    social["time"] = social["time"].dt.tz_localize("UTC")
+    pq.write_table(pa.Table.from_pandas(social, schema=schema, preserve_index=False),
+                   os.path.join(root, "social_feed.parquet"))
+    day2 = dt.date(2024, 1, 2)
+    for exclude_by, expected in (("user", {("s1", "A"), ("s1", "B"), ("s2", "E"), ("s2", "F")}),
+                                 ("session", {("s1", "A"), ("s2", "E"), ("s2", "F")})):
+        wh = Warehouse.fresh(spark, f"extra-creator-{exclude_by}")
+        paths = TablePaths.in_folder(root)
+        models.build_properties(spark, paths, wh, scope=models.DateScope(floors=False))
+        models.build_instances(spark, paths, wh, models.DateScope(floors=False))
+        models.build_creators(spark, wh, before=day2)
+        models.refresh_creators(spark, wh, day2, exclude_by)
+        got = {(r.social_session_id, r.user_id)
+               for r in read_stored(spark, wh.creators, schemas.SOCIAL_SESSION_CREATORS).collect()}
+        assert got == expected
