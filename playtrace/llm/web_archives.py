@@ -128,7 +128,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     owned = stored(placed.join(reached, ["path", "start"], "left").withColumn("owner", owner), "owned")
     whole = owned.filter("reached AND whole").select("head", "payload_bytes", "payload_digest")
     # Payloads with a start line inside are in several pieces, which are read again and put together.
-    parts = owned.filter("NOT owner.whole").select("path", "block", "at", "owner")
+    # They are few, so their places are a table of their own, which Spark broadcasts instead of shuffling every payload.
+    parts = stored(owned.filter("NOT owner.whole").select("path", "block", "at", "owner"), "parts")
     again = pieces.mapInArrow(_numbered, "path string, block long, at long, value binary").join(parts, ["path", "block", "at"])
     joined = again.groupBy("path", F.col("owner.start"), F.col("owner.head").alias("head")).agg(
         F.array_sort(F.collect_list(F.struct("block", "at", "value"))).alias("parts"))
