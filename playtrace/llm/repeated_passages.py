@@ -116,9 +116,10 @@ def without_repeated_passages(documents: DataFrame, size: int = SIZE) -> DataFra
     # Rows with the same part are worked on together; what repeats in one of them repeats in all.
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("part"))
     anchors = stored(texts.select("text", "part").mapInArrow(_anchor_rows(size), "anchor long, part long"), "anchors")
+    # Both joins deal out the same columns by part, so Spark shuffles the texts once.
     windows = (texts.join(_repeated(anchors, "anchor"), "part", "left").filter("known IS NOT NULL")
-               .select("text", "part", "known").mapInArrow(_window_rows(size), "window long, part long"))
-    return texts.join(_repeated(windows, "window"), "part", "left").select("doc_id", "text", "known").mapInArrow(
+               .select("doc_id", "text", "part", "known").mapInArrow(_window_rows(size), "window long, part long"))
+    return texts.join(_repeated(windows, "window"), "part", "left").select("doc_id", "text", "part", "known").mapInArrow(
         _cut(size), f"doc_id {kind}, n_words long, spans array<struct<start:long,end:long>>, kept_text string")
 
 
