@@ -180,15 +180,17 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     alike = sets.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("set_id"))
     alike = stored(sets.drop("lists").join(alike, same, "left").select("doc_id", "n_shingles", "set_id"), "sets")
     unique = alike.filter("doc_id = set_id").select("doc_id", F.col("n_shingles").alias("n")).distinct()
-    lists = stored(sets.join(unique, "doc_id", "left_semi").select("doc_id", F.explode("lists").alias("list")), "lists")
-    heads = lists.groupBy("list").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("m")).filter("b != m").select("list", "b")
-    clusters = stored(connected_components(lists.join(heads, "list").select(F.col("doc_id").alias("a"), "b").distinct())
-                      .withColumnRenamed("node", "doc_id").withColumnRenamed("component", "cluster").join(unique, "doc_id"), "clusters")
+    lists = sets.filter("doc_id IS NOT NULL").select("doc_id", F.explode("lists").alias("list"))
+    heads = lists.groupBy("list").agg(F.min("doc_id").alias("b"))
+    near = stored(lists.join(heads, "list").filter("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct(), "near")
+    clusters = stored(connected_components(near).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "cluster")
+                      .join(unique, "doc_id"), "clusters")
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     tasks = (clusters.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("doc_id", "cluster", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block"))
-    links = stored(documents.select("doc_id", "text").join(tasks, "doc_id").repartition("cluster", "x", "y")
+    # A merge join at every size: the documents with near copies grow with the corpus, and so would a broadcast of them.
+    links = stored(documents.select("doc_id", "text").join(tasks.hint("merge"), "doc_id").repartition("cluster", "x", "y")
                    .sortWithinPartitions("cluster", "x", "y", "doc_id").mapInArrow(_join_clusters, f"a {kind}, b {kind}, links long"), "links")
     groups = connected_components(links).select(F.col("node").alias("set_id"), "component")
     counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("n_links"))
