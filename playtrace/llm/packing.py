@@ -44,12 +44,12 @@ def tokenise(texts: list[str], tokenizer_file: str) -> list[bytes]:
     tokenizer, known = _word_ids(tokenizer_file)
     split = [text.encode().split() for text in texts]
     new = list(set().union(*split).difference(known))
-    if len(known) + len(new) > REMEMBERED:
-        known.clear()
-        new = list(set().union(*split))
     for word, encoding in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
         known[word] = np.array(encoding.ids, "<u4").tobytes()
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+    ids = [b"".join(map(known.__getitem__, words)) for words in split]
+    for word in new[:max(0, len(known) - REMEMBERED)]:  # the words met first are the frequent ones
+        del known[word]
+    return ids
 
 
 def _pieces(tokenizer_file: str, length: int):
