@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from playtrace.operators.components import connected_components
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a round's result in the reliable checkpoint folder."""
@@ -19,30 +21,17 @@ def _cut(df: DataFrame) -> DataFrame:
 def social_graph_components(instances: DataFrame) -> DataFrame:
     """Connected groups of players linked by shared social sessions, per game.
 
-    Min-label propagation over the bipartite (session, user) graph: every user
-    starts labelled with itself; a session takes the least label of its users,
-    a user the least label of its sessions.  A round is two grouped minimums,
-    which combine map-side, so a hot session costs one partial per task; the
-    round's result carries a changed flag, so the convergence test is a scan of
-    the checkpoint rather than another join.  Labels
-    only decrease, so the loop ends; it runs as many rounds as the widest
-    component needs, with no cap.
+    Players and sessions are the nodes of one graph.  A player's node sorts before any session's of the same game, so the
+    least node of a component is its least player.  Rows without player or session link nothing.
     """
-    links = (instances.filter(F.col("user_id").isNotNull())
-             .select("game", "social_session_id", "user_id").distinct())
-    links = _cut(links)
-    labels = _cut(links.select("game", "user_id").distinct().withColumn("component", F.col("user_id")))
-    while True:
-        session_label = (links.join(labels, ["game", "user_id"])
-                         .groupBy("game", "social_session_id").agg(F.min("component").alias("s_label")))
-        proposed = (links.join(session_label, ["game", "social_session_id"])
-                    .groupBy("game", "user_id").agg(F.min("s_label").alias("new_label")))
-        nxt = _cut(proposed.join(labels, ["game", "user_id"]).select(
-            "game", "user_id", F.least("component", "new_label").alias("component"),
-            (F.col("new_label") < F.col("component")).alias("_changed")))
-        labels = nxt.select("game", "user_id", "component")
-        if nxt.filter(F.col("_changed")).isEmpty():
-            break
+    def node(kind: str, value: str):
+        return F.concat("game", F.lit("\u0001" + kind), value)
+
+    links = instances.select(node("0", "user_id").alias("a"), node("1", "social_session_id").alias("b"))
+    parts = F.split("node", "\u0001")
+    labels = connected_components(links).filter(parts[1].startswith("0")).select(
+        parts[0].alias("game"), F.substring(parts[1], 2, 1 << 30).alias("user_id"),
+        F.substring(F.split("component", "\u0001")[1], 2, 1 << 30).alias("component"))
     sizes = labels.groupBy("game", "component").agg(F.count("*").cast("bigint").alias("component_size"))
     return labels.join(sizes, ["game", "component"]).select("game", "user_id", "component", "component_size")
 
@@ -132,27 +121,31 @@ def transitive_campaign_credit(interactions: DataFrame, creators: DataFrame, lab
                     "campaign_name", "adset_id", "ad_id"))
 
 
-def influence_rank(interactions: DataFrame, damping: float = 0.85, rounds: int = 20) -> DataFrame:
+def influence_rank(interactions: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """Score creators by direct and indirect influence over the referral graph.
 
     PageRank on reversed referral edges: each player passes its score, split
     evenly, to the creators who brought it in, so a creator whose participants
     themselves bring many players in scores higher.  Scores are normalised per
     game to sum to the node count; ``direct_participants`` is the out-degree.
+    Rounds go on until no score changes by more than ``tolerance``.
     """
     edges = _cut(referral_edges(interactions))
     nodes = _cut(referral_nodes(interactions))
     n_game = nodes.groupBy("game").agg(F.count("*").alias("_n"))
     indeg = edges.groupBy("game", F.col("dst").alias("user_id")).agg(F.count("*").alias("_in"))
     rank = _cut(nodes.withColumn("score", F.lit(1.0)))
-    for _ in range(rounds):
+    while True:
         share = (rank.join(indeg, ["game", "user_id"]).select(
             "game", F.col("user_id").alias("dst"), (F.col("score") / F.col("_in")).alias("_s")))
         inflow = (edges.join(share, ["game", "dst"]).groupBy("game", F.col("src").alias("user_id"))
                   .agg(F.sum("_s").alias("_inflow")))
-        rank = _cut(nodes.join(inflow, ["game", "user_id"], "left").select(
-            "game", "user_id",
-            (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("_inflow", F.lit(0.0))).alias("score")))
+        score = F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("_inflow", F.lit(0.0))
+        new = _cut(rank.withColumnRenamed("score", "_old").join(inflow, ["game", "user_id"], "left").select(
+            "game", "user_id", score.alias("score"), (F.abs(score - F.col("_old")) > tolerance).alias("_moved")))
+        rank = new.drop("_moved")
+        if new.filter("_moved").isEmpty():
+            break
     total = rank.groupBy("game").agg(F.sum("score").alias("_tot"))
     direct = edges.groupBy("game", F.col("src").alias("user_id")).agg(
         F.count("*").cast("bigint").alias("direct_participants"))

@@ -15,7 +15,8 @@ from playtrace.plans.workspace import Warehouse
 from playtrace.sources.feeds import ALL_ACTIVITY_TABLES, conformed_feeds
 from playtrace.sources.tables import TablePaths, read_input, read_stored
 
-_ORDER = ("properties", "instances", "creators", "interactions")
+#: The stored models that each model is made of.
+_READS = {"properties": (), "instances": (), "creators": ("properties", "instances"), "interactions": ("instances", "creators")}
 
 
 class Stored:
@@ -28,19 +29,19 @@ class Stored:
         self._built: set[str] = set()
 
     def _need(self, model: str) -> None:
-        for m in _ORDER[: _ORDER.index(model) + 1]:
-            if m in self._built:
-                continue
-            if m == "properties":
-                models.build_properties(self.spark, self.paths, self.wh)
-            elif m == "instances":
-                models.build_instances(self.spark, self.paths, self.wh)
-            elif m == "creators":
-                self._need("properties")
-                models.build_creators(self.spark, self.wh)
-            elif m == "interactions":
-                models.build_interactions(self.spark, self.wh)
-            self._built.add(m)
+        if model in self._built:
+            return
+        for earlier in _READS[model]:
+            self._need(earlier)
+        if model == "properties":
+            models.build_properties(self.spark, self.paths, self.wh)
+        elif model == "instances":
+            models.build_instances(self.spark, self.paths, self.wh)
+        elif model == "creators":
+            models.build_creators(self.spark, self.wh)
+        else:
+            models.build_interactions(self.spark, self.wh)
+        self._built.add(model)
 
     def properties(self) -> DataFrame:
         self._need("properties")

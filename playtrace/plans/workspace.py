@@ -1,9 +1,9 @@
 """Where jobs store their tables.
 
 Stored tables live under the shared folder the session names in
-``spark.checkpoint.dir`` (the same folder reliable checkpoints use), or, when
-that is unset, under Spark's table location ``spark.sql.warehouse.dir``; each
-job run takes a fresh sub-folder.
+``spark.checkpoint.dir`` (the same folder reliable checkpoints use).  When that
+is unset, they go under ``spark.sql.warehouse.dir`` in local mode, and a cluster
+job stops with an error.  Each job run takes a fresh sub-folder.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, else its table warehouse folder.
+    """The session's shared checkpoint folder, else, in local mode, its table warehouse folder.
 
     Reliable checkpoints (used to cut lineage) need a checkpoint folder; when the
     session names none, one is set inside the warehouse folder.
@@ -24,8 +24,8 @@ def shared_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored tables")
+        if not warehouse or not sc.master.partition("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"{warehouse.rstrip('/')}/_playtrace"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{root.rstrip('/')}/_checkpoints")

@@ -176,7 +176,8 @@ def replace_groups(spark: SparkSession, df: DataFrame, groups: DataFrame, locati
     Only partitions that hold a deleted row or receive a new row are rewritten.
     Their new content is first materialised in a hidden ``_staging-*`` folder
     inside the table (readers of the table skip it), since it is derived from
-    the partitions being replaced.
+    the partitions being replaced.  If a write fails, the staged folders stay, so
+    no stored row is lost.
     """
     key = list(key)
     out = df.select(*schema.fieldNames())
@@ -188,28 +189,23 @@ def replace_groups(spark: SparkSession, df: DataFrame, groups: DataFrame, locati
     out.write.mode("overwrite").parquet(staged_path)
     groups_path = _staging_path(location)
     groups.select(*key).distinct().write.mode("overwrite").parquet(groups_path)
-    try:
-        new = read_table(spark, staged_path, schema)
-        keys = spark.read.parquet(groups_path)
-        hit = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(keys[k]) for k in key])
-        replaced_dates = _dates(stored.join(keys, hit, "left_semi"), partition_col)
-        touched = sorted(replaced_dates | _dates(new, partition_col))
-        part = stored.filter(F.col(partition_col).isin([F.lit(d) for d in touched]))
-        hit2 = reduce(lambda a, b: a & b, [part[k].eqNullSafe(keys[k]) for k in key])
-        kept = part.join(keys, hit2, "left_anti").select(*schema.fieldNames())
-        content_path = _staging_path(location)
-        kept.unionByName(new).write.mode("overwrite").parquet(content_path)
-        try:
-            content = read_table(spark, content_path, schema)
-            if touched:
-                _replace(content, location, partition_col, cluster_by)
-            _clear_partitions(spark, location, partition_col, schema,
-                              sorted(replaced_dates - _dates(content, partition_col)))
-        finally:
-            _remove_own(spark, content_path)
-    finally:
-        _remove_own(spark, staged_path)
-        _remove_own(spark, groups_path)
+    new = read_table(spark, staged_path, schema)
+    keys = spark.read.parquet(groups_path)
+    hit = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(keys[k]) for k in key])
+    replaced_dates = _dates(stored.join(keys, hit, "left_semi"), partition_col)
+    touched = sorted(replaced_dates | _dates(new, partition_col))
+    part = stored.filter(F.col(partition_col).isin([F.lit(d) for d in touched]))
+    hit2 = reduce(lambda a, b: a & b, [part[k].eqNullSafe(keys[k]) for k in key])
+    kept = part.join(keys, hit2, "left_anti").select(*schema.fieldNames())
+    content_path = _staging_path(location)
+    kept.unionByName(new).write.mode("overwrite").parquet(content_path)
+    content = read_table(spark, content_path, schema)
+    if touched:
+        _replace(content, location, partition_col, cluster_by)
+    _clear_partitions(spark, location, partition_col, schema, sorted(replaced_dates - _dates(content, partition_col)))
+    # Only after success: until then the staged copy may be all that is left of a partition.
+    for path in (content_path, staged_path, groups_path):
+        _remove_own(spark, path)
 
 
 def upsert_by_key(spark: SparkSession, df: DataFrame, location: str, key: Sequence[str],
