@@ -1,46 +1,31 @@
--- Per-session acquisition properties, written with whole-partition windows and a final DISTINCT.
+-- One row per play session and channel, with what the session started with.
 WITH kept AS (
     SELECT * FROM conformed_events
-    WHERE event IN ('session_start', 'local_notification_open', 'device_info', 'entry_point',
-                    'game_play_start', 'iap_request_payment_success')
-       OR event LIKE 'ab_%'
-),
-props AS (
+    WHERE event LIKE 'ab_%'
+       OR event IN ('session_start', 'local_notification_open', 'device_info', 'entry_point', 'game_play_start',
+                    'iap_request_payment_success')
+), sessions AS (
     SELECT
-        id,
         play_session_id,
-        first_value(date) OVER (PARTITION BY play_session_id ORDER BY time, date NULLS FIRST
-            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS acquisition_date,
-        min(time) OVER (PARTITION BY play_session_id) AS acquisition_time,
-        first_value(country_code) OVER (PARTITION BY play_session_id ORDER BY time, country_code NULLS FIRST
-            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_country_code,
-        first_value(country_name) OVER (PARTITION BY play_session_id ORDER BY time, country_name NULLS FIRST
-            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_country_name,
-        first_value(app_version) OVER (PARTITION BY play_session_id ORDER BY time, app_version NULLS FIRST
-            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_app_version,
-        first_value(app_build) OVER (PARTITION BY play_session_id ORDER BY time, app_build NULLS FIRST
-            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_app_build,
-        first_value(global_user_id) OVER (PARTITION BY play_session_id ORDER BY time, global_user_id NULLS FIRST
-            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_global_user_id,
-        first_value(channel) OVER (PARTITION BY play_session_id ORDER BY time, channel NULLS FIRST
-            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_channel,
-        first_value(game) OVER (PARTITION BY play_session_id ORDER BY time, game NULLS FIRST
-            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_game,
-        first_value(user_id IGNORE NULLS) OVER (PARTITION BY play_session_id ORDER BY time, user_id
-            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_user_id,
-        min(CASE WHEN event IN ('device_info', 'entry_point') THEN time END)
-            OVER (PARTITION BY play_session_id) AS entry_timestamp,
-        min(CASE WHEN event = 'iap_request_payment_success' THEN time END)
-            OVER (PARTITION BY play_session_id) AS first_purchase_time,
-        min(CASE WHEN event = 'game_play_start' THEN time END)
-            OVER (PARTITION BY play_session_id) AS game_play_start_timestamp,
-        CAST(max(CASE WHEN event = 'local_notification_open' THEN 1 END)
-            OVER (PARTITION BY play_session_id) AS BIGINT) AS entry_point_local_notification_open,
-        lower(max(web_url) OVER (PARTITION BY play_session_id)) AS web_url,
-        first_value(entry_point IGNORE NULLS) OVER (PARTITION BY play_session_id ORDER BY time, entry_point
-            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_entry_point,
-        lower(max(ab_test) OVER (PARTITION BY play_session_id)) AS ab_test,
-        lower(max(ab_group) OVER (PARTITION BY play_session_id)) AS ab_group
-    FROM kept
+        min(time) AS acquisition_time,
+        first(date ORDER BY time, date) AS acquisition_date,
+        first(country_code ORDER BY time, country_code NULLS FIRST) AS first_country_code,
+        first(country_name ORDER BY time, country_name NULLS FIRST) AS first_country_name,
+        first(app_version ORDER BY time, app_version NULLS FIRST) AS first_app_version,
+        first(app_build ORDER BY time, app_build NULLS FIRST) AS first_app_build,
+        first(global_user_id ORDER BY time, global_user_id NULLS FIRST) AS first_global_user_id,
+        first(channel ORDER BY time, channel NULLS FIRST) AS first_channel,
+        first(game ORDER BY time, game NULLS FIRST) AS first_game,
+        first(user_id ORDER BY time, user_id) FILTER (user_id IS NOT NULL) AS first_user_id,
+        first(entry_point ORDER BY time, entry_point) FILTER (entry_point IS NOT NULL) AS first_entry_point,
+        min(time) FILTER (event IN ('device_info', 'entry_point')) AS entry_timestamp,
+        min(time) FILTER (event = 'iap_request_payment_success') AS first_purchase_time,
+        min(time) FILTER (event = 'game_play_start') AS game_play_start_timestamp,
+        max(1) FILTER (event = 'local_notification_open') AS entry_point_local_notification_open,
+        lower(max(web_url)) AS web_url,
+        lower(max(ab_test)) AS ab_test,
+        lower(max(ab_group)) AS ab_group,
+        list(DISTINCT id) AS ids
+    FROM kept GROUP BY play_session_id
 )
-SELECT DISTINCT * FROM props
+SELECT unnest(ids) AS id, * EXCLUDE (ids) FROM sessions

@@ -26,6 +26,8 @@ SOCIAL_EVENTS = (
     "social_plugin_invite",
 )
 SOCIAL_HISTORY_START = dt.date(2022, 1, 1)
+#: What the metrics are counted by, before campaign labels are added.
+SESSION_DAY_KEYS = ["date_interaction", "country_code", "game", "session_creator", "social_session_id"]
 
 
 def social_events(feed: DataFrame, names: Sequence[str] = SOCIAL_EVENTS) -> DataFrame:
@@ -120,8 +122,8 @@ def campaign_labels(labels: DataFrame, match_game: bool = False) -> DataFrame:
 
 
 def attach_campaign(interactions: DataFrame, labels: DataFrame, match_game: bool = False) -> DataFrame:
-    """Join interactions to their creator's campaign labels on creator and country
-    (and game when ``match_game``); interactions without a campaign are dropped."""
+    """Join interactions, or counts of them, to their creator's campaign labels on creator and country
+    (and game when ``match_game``); those without a campaign are dropped."""
     lab = campaign_labels(labels, match_game).withColumnRenamed("user_id", "session_creator")
     keys = ["session_creator", "country_code"] + (["game"] if match_game else [])
     return interactions.join(lab, keys, "inner")
@@ -147,13 +149,15 @@ def social_session_metrics(interactions: DataFrame, labels: DataFrame, match_gam
     is the creator's (as the interactions table carries it); pass
     ``participant_acquisitions`` (user, game, acquisition_date) to use each
     participant's own.  Age buckets 0-7 restrict both to one session age.
+
+    Users are counted before the labels are joined: all rows of a creator's session day match the same labels, so a
+    creator with many participants costs one row per session day in that join.
     """
-    joined = attach_campaign(interactions, labels, match_game)
     install_col = "acquisition_date"
     if participant_acquisitions is not None:
         pa = (participant_acquisitions.filter(F.col("user_id").isNotNull() & F.col("game").isNotNull())
               .select("user_id", "game", F.col("acquisition_date").alias("participant_acquisition_date")))
-        joined = joined.join(pa, ["user_id", "game"], "left")
+        interactions = interactions.join(pa, ["user_id", "game"], "left")
         install_col = "participant_acquisition_date"
-    out = distinct_counts(joined, schemas.METRIC_KEYS, "user_id", metric_measures(install_col))
-    return out.select(*schemas.SOCIAL_SESSION_METRICS.fieldNames())
+    counts = distinct_counts(interactions, SESSION_DAY_KEYS, "user_id", metric_measures(install_col))
+    return attach_campaign(counts, labels, match_game).select(*schemas.SOCIAL_SESSION_METRICS.fieldNames())

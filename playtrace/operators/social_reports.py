@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from playtrace import schemas
 
-from playtrace.operators.social import attach_campaign
+from playtrace.operators.social import SESSION_DAY_KEYS, attach_campaign
 from playtrace.operators.users import count_distinct_with_null
 
 
@@ -125,18 +125,18 @@ def heavy_hitter_social_sessions(feed: DataFrame, share: float = 0.01) -> DataFr
     return hot.withColumn("share", F.col("est_rows") / F.lit(float(n) if n else 1.0))
 
 
-def approx_social_metrics(interactions: DataFrame, labels: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_social_metrics(interactions: DataFrame, labels: DataFrame, lg_k: int = 15) -> DataFrame:
     """Social metrics with approximate distinct counts from mergeable HLL sketches.
 
-    One sketch of participants per (metric key, session age, install flag)
+    One sketch of participants per (session day, session age, install flag)
     replaces the per-user stage of the exact job; each measure is the union of
     the sketches its condition selects.  Small counts stay exact (sketches
-    start in list mode) and an empty measure is exactly 0.
+    start in list mode) and an empty measure is exactly 0.  The standard error is about 0.6% with ``lg_k`` 15.
+    Campaign labels are joined to the finished estimates.
     """
-    j = attach_campaign(interactions, labels)
     new = F.coalesce(F.col("acquisition_date") == F.col("date_interaction"), F.lit(False))
-    parts = (j.withColumn("_new", new)
-             .groupBy(*schemas.METRIC_KEYS, "session_age", "_new")
+    parts = (interactions.withColumn("_new", new)
+             .groupBy(*SESSION_DAY_KEYS, "session_age", "_new")
              .agg(F.hll_sketch_agg("user_id", lg_k).alias("_sk")))
     age = F.col("session_age")
     conds = {"total_social_installs_new": F.col("_new")}
@@ -145,5 +145,5 @@ def approx_social_metrics(interactions: DataFrame, labels: DataFrame, lg_k: int
     conds.update({f"d{d}_social_retarget": age == d for d in schemas.METRIC_AGES})
     est = [F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(F.when(c, F.col("_sk")), True)), F.lit(0))
            .cast("bigint").alias(n) for n, c in conds.items()]
-    out = parts.groupBy(*schemas.METRIC_KEYS).agg(*est)
-    return out.select(*schemas.SOCIAL_SESSION_METRICS.fieldNames())
+    out = parts.groupBy(*SESSION_DAY_KEYS).agg(*est)
+    return attach_campaign(out, labels).select(*schemas.SOCIAL_SESSION_METRICS.fieldNames())

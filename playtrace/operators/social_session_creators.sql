@@ -1,13 +1,12 @@
--- Earliest instance(s) of each social session, keyed, with the creator's acquisition date.
-WITH first_touch AS (
-    SELECT * FROM (
-        SELECT *, rank() OVER (PARTITION BY game, social_session_id ORDER BY time) AS rnk
-        FROM social_session_instances
-        WHERE date >= DATE '2022-01-01' AND social_session_id IS NOT NULL
-    ) AS ranked WHERE rnk = 1
+-- The participants at a social session's earliest time, and when each was acquired.
+WITH present AS (
+    SELECT * FROM social_session_instances WHERE date >= DATE '2022-01-01'
+), openings AS (
+    SELECT game, social_session_id, min(time) AS time FROM present GROUP BY game, social_session_id
 )
-SELECT f.date, f.time, f.user_id, f.game, f.country_code, f.social_session_id,
-       md5(coalesce(f.user_id, '') || '-' || coalesce(f.game, '') || '-' || coalesce(f.social_session_id, '')) AS id,
-       a.acquisition_date
-FROM first_touch AS f
-LEFT JOIN user_acquisition_dates AS a ON f.user_id = a.user_id AND f.game = a.game
+SELECT
+    present.*,
+    md5(concat(user_id, '-', game, '-', social_session_id)) AS id,
+    (SELECT min(a.acquisition_date) FROM user_acquisition_dates a
+     WHERE a.user_id = present.user_id AND a.game = present.game) AS acquisition_date
+FROM present SEMI JOIN openings USING (game, social_session_id, time)

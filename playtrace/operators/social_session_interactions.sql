@@ -1,10 +1,11 @@
--- Instances joined to their session's creators (same session, game and country), with session age;
--- the creator's own age-0 touch and age-0 rows with a NULL user or creator are dropped.
-SELECT i.date AS date_interaction, i.game, i.country_code, i.user_id, c.acquisition_date, i.social_session_id,
-       c.date AS session_creation_date, c.user_id AS session_creator,
-       CAST(datediff('day', c.date, i.date) AS BIGINT) AS session_age
-FROM social_session_instances AS i
-LEFT JOIN social_session_creators AS c
-    ON i.social_session_id = c.social_session_id AND i.game = c.game AND i.country_code = c.country_code
-WHERE i.date >= DATE '2022-01-01'
-  AND NOT (i.user_id = c.user_id AND datediff('day', c.date, i.date) = 0)
+-- Each participation with the creator of its session and the session's age; creators' own first days are left out.
+WITH pairs AS (
+    SELECT
+        present.date AS date_interaction, game, country_code, present.user_id, creator.acquisition_date,
+        social_session_id, creator.date AS session_creation_date, creator.user_id AS session_creator,
+        present.date - creator.date AS session_age
+    FROM social_session_instances present
+    JOIN social_session_creators creator USING (social_session_id, game, country_code)
+    WHERE present.date >= DATE '2022-01-01'
+)
+SELECT * FROM pairs WHERE session_age <> 0 OR user_id <> session_creator

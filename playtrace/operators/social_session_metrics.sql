@@ -1,31 +1,24 @@
--- Installs and retargeted users per day, session, creator and creator's ad, in total and by age 0-7.
-WITH labels AS (
-    SELECT DISTINCT cohort, campaign_name, adset_id, ad_id, ad_name, country_code, game, user_id
-    FROM campaign_users
+-- Users that a creator's ads brought into social sessions: each interaction is listed under every measure it counts for,
+-- and the measures become columns.
+WITH ads AS (
+    SELECT DISTINCT user_id AS session_creator, country_code, campaign_name, adset_id, ad_id, ad_name
+    FROM campaign_users WHERE campaign_name IS NOT NULL
+), counted AS (
+    SELECT
+        date_interaction, country_code, game, session_creator, social_session_id, campaign_name, adset_id, ad_id,
+        ad_name, user_id,
+        unnest(['total_social_retarget', 'd' || session_age || '_social_retarget']
+               || CASE WHEN acquisition_date = date_interaction
+                       THEN ['total_social_installs_new', 'total_users_age' || session_age] ELSE [] END) AS measure
+    FROM social_session_interactions JOIN ads USING (session_creator, country_code)
 )
-SELECT
-    i.date_interaction, i.country_code, i.game, i.session_creator, i.social_session_id,
-    l.campaign_name, l.adset_id, l.ad_id, l.ad_name,
-    count(DISTINCT CASE WHEN i.acquisition_date = i.date_interaction THEN i.user_id END) AS total_social_installs_new,
-    count(DISTINCT CASE WHEN i.session_age = 0 AND i.acquisition_date = i.date_interaction THEN i.user_id END) AS total_users_age0,
-    count(DISTINCT CASE WHEN i.session_age = 1 AND i.acquisition_date = i.date_interaction THEN i.user_id END) AS total_users_age1,
-    count(DISTINCT CASE WHEN i.session_age = 2 AND i.acquisition_date = i.date_interaction THEN i.user_id END) AS total_users_age2,
-    count(DISTINCT CASE WHEN i.session_age = 3 AND i.acquisition_date = i.date_interaction THEN i.user_id END) AS total_users_age3,
-    count(DISTINCT CASE WHEN i.session_age = 4 AND i.acquisition_date = i.date_interaction THEN i.user_id END) AS total_users_age4,
-    count(DISTINCT CASE WHEN i.session_age = 5 AND i.acquisition_date = i.date_interaction THEN i.user_id END) AS total_users_age5,
-    count(DISTINCT CASE WHEN i.session_age = 6 AND i.acquisition_date = i.date_interaction THEN i.user_id END) AS total_users_age6,
-    count(DISTINCT CASE WHEN i.session_age = 7 AND i.acquisition_date = i.date_interaction THEN i.user_id END) AS total_users_age7,
-    count(DISTINCT i.user_id) AS total_social_retarget,
-    count(DISTINCT CASE WHEN i.session_age = 0 THEN i.user_id END) AS d0_social_retarget,
-    count(DISTINCT CASE WHEN i.session_age = 1 THEN i.user_id END) AS d1_social_retarget,
-    count(DISTINCT CASE WHEN i.session_age = 2 THEN i.user_id END) AS d2_social_retarget,
-    count(DISTINCT CASE WHEN i.session_age = 3 THEN i.user_id END) AS d3_social_retarget,
-    count(DISTINCT CASE WHEN i.session_age = 4 THEN i.user_id END) AS d4_social_retarget,
-    count(DISTINCT CASE WHEN i.session_age = 5 THEN i.user_id END) AS d5_social_retarget,
-    count(DISTINCT CASE WHEN i.session_age = 6 THEN i.user_id END) AS d6_social_retarget,
-    count(DISTINCT CASE WHEN i.session_age = 7 THEN i.user_id END) AS d7_social_retarget
-FROM social_session_interactions AS i
-LEFT JOIN labels AS l ON i.session_creator = l.user_id AND i.country_code = l.country_code
-WHERE l.campaign_name IS NOT NULL
-GROUP BY i.date_interaction, i.country_code, i.game, i.session_creator, i.social_session_id,
-         l.campaign_name, l.adset_id, l.ad_id, l.ad_name
+SELECT * FROM (
+    PIVOT counted
+    ON measure IN (
+        'total_social_installs_new', 'total_users_age0', 'total_users_age1', 'total_users_age2', 'total_users_age3',
+        'total_users_age4', 'total_users_age5', 'total_users_age6', 'total_users_age7', 'total_social_retarget',
+        'd0_social_retarget', 'd1_social_retarget', 'd2_social_retarget', 'd3_social_retarget', 'd4_social_retarget',
+        'd5_social_retarget', 'd6_social_retarget', 'd7_social_retarget')
+    USING count(DISTINCT user_id)
+    GROUP BY date_interaction, country_code, game, session_creator, social_session_id, campaign_name, adset_id, ad_id,
+             ad_name)

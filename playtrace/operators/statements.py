@@ -3,8 +3,8 @@
 Each ``.sql`` file beside the operators is one SELECT over named inputs (raw
 tables or other statements).  ``chained_sql`` chains a statement with every
 statement it depends on as WITH clauses, giving one query over the raw tables.
-The statements are written with window functions where the Spark operators use
-grouped aggregates, so the two forms check each other.
+They follow the tables' definitions, not the steps of the Spark operators, so the
+two forms check each other.
 """
 
 from __future__ import annotations

@@ -31,8 +31,9 @@ def date_range(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def _setup(spark: SparkSession, source_dir: str, name: str) -> tuple[TablePaths, Warehouse]:
-    return TablePaths.in_folder(source_dir), Warehouse.fresh(spark, name)
+def _setup(spark: SparkSession, source_dir: str, name: str,
+           warehouse: str | None = None) -> tuple[TablePaths, Warehouse]:
+    return TablePaths.in_folder(source_dir), Warehouse(warehouse) if warehouse else Warehouse.fresh(spark, name)
 
 
 # ---- conformed feeds and play sessions ---------------------------------------------
@@ -266,23 +267,23 @@ def daily_refresh_restart(spark: SparkSession, source_dir: str, run_date: dt.dat
 
 
 def backfill_date_range(spark: SparkSession, source_dir: str, first: dt.date = BACKFILL_FIRST,
-                        last: dt.date = BACKFILL_LAST) -> DataFrame:
+                        last: dt.date = BACKFILL_LAST, warehouse: str | None = None) -> DataFrame:
     """Full build before ``first``, then the daily refresh for each date in order;
-    returns metric rows from the day before ``first`` to ``last``."""
-    paths, wh = _setup(spark, source_dir, "backfill_date_range")
-    pipeline.full_rebuild(spark, paths, wh, before=first)
+    returns metric rows from the day before ``first`` to ``last``.
+
+    Name a ``warehouse`` folder to resume there after a stop."""
+    paths, wh = _setup(spark, source_dir, "backfill_date_range", warehouse)
     pipeline.backfill(spark, paths, wh, first, last)
     return pipeline.run_metrics(spark, wh, first - dt.timedelta(days=1), last)
 
 
-def user_properties_daily(spark: SparkSession, source_dir: str,
-                          first: dt.date = DAILY_FIRST, last: dt.date = DAILY_LAST) -> DataFrame:
+def user_properties_daily(spark: SparkSession, source_dir: str, first: dt.date = DAILY_FIRST,
+                          last: dt.date = DAILY_LAST, warehouse: str | None = None) -> DataFrame:
     """User properties kept current alongside the insert-only session refresh:
     built with the full session build, then upserted for the (user, game) pairs
-    each run's new session rows mention."""
-    paths, wh = _setup(spark, source_dir, "user_properties_daily")
-    models.build_properties(spark, paths, wh, scope=DateScope(before=first))
-    models.refresh_user_properties(spark, wh)
-    for d in date_range(first, last):
-        models.refresh_user_properties(spark, wh, models.refresh_properties(spark, paths, wh, d, keep_added=True))
+    each run's new session rows mention.
+
+    Name a ``warehouse`` folder to resume there after a stop."""
+    paths, wh = _setup(spark, source_dir, "user_properties_daily", warehouse)
+    pipeline.keep_users_current(spark, paths, wh, first, last)
     return read_stored(spark, wh.user_properties, schemas.USER_PROPERTIES)

@@ -21,8 +21,8 @@ from playtrace.operators.social import (SOCIAL_HISTORY_START, creator_candidates
 from playtrace.plans.workspace import Warehouse
 from playtrace.sources.feeds import STANDARD_READINGS, DateScope, FeedReading, conformed_feeds
 from playtrace.operators.users import user_properties
-from playtrace.sources.sinks import (append_rows, new_keys_only, overwrite_partitions, replace_groups,
-                                     upsert_by_key, write_full)
+from playtrace.sources.sinks import (append_rows, finish_replacements, new_keys_only, overwrite_partitions, replace_groups,
+                                     settled, upsert_by_key, write_full)
 from playtrace.sources.tables import TablePaths, read_input, read_stored
 
 INSTANCE_CLUSTER = ("game", "country_code")
@@ -102,25 +102,28 @@ def build_all(spark: SparkSession, paths: TablePaths, wh: Warehouse, before: dt.
 
 def refresh_properties(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_date: dt.date,
                        readings: Sequence[FeedReading] = STANDARD_READINGS,
-                       keep_added: bool = False) -> DataFrame | None:
+                       attempts: str | None = None) -> DataFrame | None:
     """Insert-only: rows dated D-1 or D whose id is not stored yet are aggregated
-    per session and appended; stored rows never change.  With ``keep_added`` the
-    added rows are returned (checkpointed, so they stay readable after the append)."""
-    added = new_properties(spark, paths, wh, run_date, readings, keep_added)
-    append_rows(added, wh.properties, "acquisition_date", schemas.PLAY_SESSION_PROPERTIES,
+    per session and appended; stored rows never change.
+
+    With ``attempts``, a folder of this run, the added rows are kept there first and returned, and a second attempt
+    returns all of them again, also those that the first one stored."""
+    if attempts is None:
+        added = fresh = new_properties(spark, paths, wh, run_date, readings)
+    else:
+        added = settled(spark, f"{attempts}/sessions", lambda: new_properties(spark, paths, wh, run_date, readings))
+        fresh = new_keys_only(spark, added, wh.properties, ["id"], schemas.PLAY_SESSION_PROPERTIES)
+    append_rows(fresh, wh.properties, "acquisition_date", schemas.PLAY_SESSION_PROPERTIES,
                 keep_together=["play_session_id"])
-    return added if keep_added else None
+    return None if attempts is None else added
 
 
 def new_properties(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_date: dt.date,
-                   readings: Sequence[FeedReading] = STANDARD_READINGS, materialise: bool = True) -> DataFrame:
-    """The session rows a run appends: rows dated D-1 or D whose id is not stored,
-    aggregated per session.  ``materialise`` checkpoints them, since recomputing
-    them after the append would find their ids stored."""
+                   readings: Sequence[FeedReading] = STANDARD_READINGS) -> DataFrame:
+    """The session rows a run appends: rows dated D-1 or D whose id is not stored, aggregated per session."""
     rows = conformed_feeds(spark, paths, readings, DateScope(dates=two_days(run_date)))
     fresh = new_keys_only(spark, rows, wh.properties, ["id"], schemas.PLAY_SESSION_PROPERTIES)
-    props = play_session_properties(fresh)
-    return props.checkpoint(eager=True) if materialise else props
+    return play_session_properties(fresh)
 
 
 def upsert_properties(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_date: dt.date,
@@ -145,7 +148,8 @@ def refresh_instances(spark: SparkSession, paths: TablePaths, wh: Warehouse, run
                          INSTANCE_CLUSTER)
 
 
-def refresh_creators(spark: SparkSession, wh: Warehouse, run_date: dt.date, exclude_by: str = "user") -> None:
+def refresh_creators(spark: SparkSession, wh: Warehouse, run_date: dt.date, exclude_by: str = "user",
+                     attempts: str | None = None) -> None:
     """Append creators from the instances dated D.
 
     ``exclude_by='user'`` drops instances whose (user, game, session) id is
@@ -153,7 +157,24 @@ def refresh_creators(spark: SparkSession, wh: Warehouse, run_date: dt.date, excl
     earliest unrecorded participant as another creator.  ``exclude_by='session'``
     drops instances of sessions that already have a creator, which makes the
     step idempotent.
+
+    By user, a second attempt would take the creators it finds for those of an
+    earlier day and add others.  With ``attempts``, a folder of this run, the
+    first attempt keeps its creators there, and a later one only stores those
+    still missing.
     """
+    if attempts is None:
+        creators = new_creators(spark, wh, run_date, exclude_by)
+    else:
+        creators = new_keys_only(
+            spark, settled(spark, f"{attempts}/creators", lambda: new_creators(spark, wh, run_date, exclude_by)),
+            wh.creators, ["id"], schemas.SOCIAL_SESSION_CREATORS)
+    append_rows(creators, wh.creators, "date", schemas.SOCIAL_SESSION_CREATORS,
+                keep_together=["game", "social_session_id"])
+
+
+def new_creators(spark: SparkSession, wh: Warehouse, run_date: dt.date, exclude_by: str) -> DataFrame:
+    """The creators a run appends; see ``refresh_creators``."""
     inst = stored_instances(spark, wh).filter(F.col("date") == F.lit(run_date))
     keyed = inst.withColumn("id", surrogate_key("user_id", "game", "social_session_id"))
     if exclude_by == "user":
@@ -162,9 +183,12 @@ def refresh_creators(spark: SparkSession, wh: Warehouse, run_date: dt.date, excl
         fresh = new_keys_only(spark, keyed, wh.creators, ["game", "social_session_id"], schemas.SOCIAL_SESSION_CREATORS)
     else:
         raise ValueError(f"exclude_by must be 'user' or 'session', not {exclude_by!r}")
-    creators = attach_acquisition(creator_candidates(fresh.drop("id")), stored_acquisitions(spark, wh))
-    append_rows(creators, wh.creators, "date", schemas.SOCIAL_SESSION_CREATORS,
-                keep_together=["game", "social_session_id"])
+    candidates = creator_candidates(fresh.drop("id"))
+    # Only the candidates' own sessions are grouped into acquisition dates.
+    users = candidates.select(F.col("user_id").alias("first_user_id"), F.col("game").alias("first_game")).distinct()
+    props = read_stored(spark, wh.properties, schemas.PLAY_SESSION_PROPERTIES)
+    acquisitions = user_acquisition_dates(props.join(users, ["first_user_id", "first_game"], "left_semi"))
+    return attach_acquisition(candidates, acquisitions)
 
 
 def refresh_interactions(spark: SparkSession, wh: Warehouse, run_date: dt.date) -> None:
@@ -190,12 +214,12 @@ def refresh_metrics(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_d
 
 
 def daily_steps(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_date: dt.date,
-                creators_by: str = "user"):
+                creators_by: str = "user", attempts: str | None = None):
     """The five daily steps for one run date, in dependency order, as callables."""
     return [
         ("play_session_properties", lambda: refresh_properties(spark, paths, wh, run_date)),
         ("social_session_instances", lambda: refresh_instances(spark, paths, wh, run_date)),
-        ("social_session_creators", lambda: refresh_creators(spark, wh, run_date, creators_by)),
+        ("social_session_creators", lambda: refresh_creators(spark, wh, run_date, creators_by, attempts)),
         ("social_session_interactions", lambda: refresh_interactions(spark, wh, run_date)),
         ("social_session_metrics", lambda: refresh_metrics(spark, paths, wh, run_date)),
     ]
@@ -219,3 +243,11 @@ def refresh_user_properties(spark: SparkSession, wh: Warehouse, added: DataFrame
                         & props["first_game"].eqNullSafe(pairs["game"]), "left_semi")
     replace_groups(spark, user_properties(scoped), pairs, wh.user_properties, ["user_id", "game"],
                    "acquisition_date", schemas.USER_PROPERTIES)
+
+
+def refresh_users_with_sessions(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_date: dt.date,
+                                attempts: str) -> None:
+    """Append a run date's new sessions and update their users' properties.  ``attempts`` is a folder of this run, so
+    that after a stop between the two, the next attempt still knows whose properties to update."""
+    finish_replacements(spark, wh.user_properties)
+    refresh_user_properties(spark, wh, refresh_properties(spark, paths, wh, run_date, attempts=attempts))

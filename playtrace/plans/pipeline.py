@@ -1,9 +1,11 @@
 """Whole-pipeline runs: full rebuild, one daily refresh, restart and backfill.
 
-The five daily steps run in dependency order.  Each finished step leaves a
-marker file under the warehouse's ``_progress`` folder, so a backfill stopped
-part-way resumes at its first unfinished date; every step is also safe to rerun,
-so a refresh stopped inside a step is simply run again from its first step.
+The five daily steps run in dependency order.  Each date that a backfill finishes
+leaves a marker file under the warehouse's ``_progress`` folder, so that a
+stopped backfill resumes at its first unfinished date.  It runs that date again
+from the first step.  Creators by user are the one step whose second attempt
+would differ, so a backfill keeps the creators of the first attempt.  A single
+refresh that may be rerun takes creators by session.
 """
 
 from __future__ import annotations
@@ -15,31 +17,24 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from playtrace import schemas
 from playtrace.plans import models
 from playtrace.plans.workspace import Warehouse
-from playtrace.sources.tables import TablePaths, read_stored
+from playtrace.sources.feeds import DateScope
+from playtrace.sources.tables import TablePaths, path_exists, read_stored, write_note
 
 
 class StopRequested(RuntimeError):
     """Raised by a run asked to stop after a given step (used to rehearse restarts)."""
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _marker(wh: Warehouse, run_date: dt.date, step: str) -> str:
-    return f"{wh.root}/_progress/{run_date.isoformat()}/{step}.done"
+def _progress(wh: Warehouse, run_date: dt.date) -> str:
+    return f"{wh.root}/_progress/{run_date.isoformat()}"
 
 
 def is_done(spark: SparkSession, wh: Warehouse, run_date: dt.date, step: str = "all") -> bool:
-    fs, p = _fs_path(spark, _marker(wh, run_date, step))
-    return fs.exists(p)
+    return path_exists(spark, f"{_progress(wh, run_date)}/{step}.done")
 
 
 def mark_done(spark: SparkSession, wh: Warehouse, run_date: dt.date, step: str = "all") -> None:
-    fs, p = _fs_path(spark, _marker(wh, run_date, step))
-    fs.create(p, True).close()
+    write_note(spark, f"{_progress(wh, run_date)}/{step}.done")
 
 
 def full_rebuild(spark: SparkSession, paths: TablePaths, wh: Warehouse, before: dt.date | None = None) -> DataFrame:
@@ -49,12 +44,14 @@ def full_rebuild(spark: SparkSession, paths: TablePaths, wh: Warehouse, before:
 
 
 def daily_refresh(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_date: dt.date,
-                  creators_by: str = "user", stop_after: str | None = None) -> None:
+                  creators_by: str = "user", stop_after: str | None = None, attempts: str | None = None) -> None:
     """Run the five daily steps for ``run_date`` in order.
 
+    ``attempts`` is a folder of this run, where it keeps what a second attempt must not decide anew.
+
     ``stop_after`` names a step after which the run stops with ``StopRequested``.
     """
-    for name, step in models.daily_steps(spark, paths, wh, run_date, creators_by):
+    for name, step in models.daily_steps(spark, paths, wh, run_date, creators_by, attempts):
         step()
         if stop_after == name:
             raise StopRequested(name)
@@ -68,11 +65,29 @@ def run_metrics(spark: SparkSession, wh: Warehouse, first: dt.date, last: dt.dat
 
 def backfill(spark: SparkSession, paths: TablePaths, wh: Warehouse, first: dt.date, last: dt.date,
              creators_by: str = "user") -> None:
-    """Restate each date from ``first`` to ``last`` in ascending order, skipping
-    dates a previous, stopped backfill into the same warehouse finished."""
+    """Restate each date from ``first`` to ``last`` in ascending order, on tables built from the rows before ``first``.
+
+    A backfill that was stopped goes on where it was, given the same warehouse, and ends with the same tables."""
+    if not is_done(spark, wh, first, "rebuild"):
+        full_rebuild(spark, paths, wh, before=first)
+        mark_done(spark, wh, first, "rebuild")
     d = first
     while d <= last:
         if not is_done(spark, wh, d):
-            daily_refresh(spark, paths, wh, d, creators_by)
+            daily_refresh(spark, paths, wh, d, creators_by, attempts=_progress(wh, d))
             mark_done(spark, wh, d)
         d += dt.timedelta(days=1)
+
+
+def keep_users_current(spark: SparkSession, paths: TablePaths, wh: Warehouse, first: dt.date, last: dt.date) -> None:
+    """User properties alongside the insert-only session refresh, date by date; resumes like ``backfill``."""
+    if not is_done(spark, wh, first, "users"):
+        models.build_properties(spark, paths, wh, scope=DateScope(before=first))
+        models.refresh_user_properties(spark, wh)
+        mark_done(spark, wh, first, "users")
+    d = first
+    while d <= last:
+        if not is_done(spark, wh, d, "users-and-sessions"):
+            models.refresh_users_with_sessions(spark, paths, wh, d, _progress(wh, d))
+            mark_done(spark, wh, d, "users-and-sessions")
+        d += dt.timedelta(days=1)

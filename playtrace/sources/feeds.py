@@ -120,10 +120,5 @@ def conformed_feeds(spark: SparkSession, paths: TablePaths,
     return union_feeds(parts)
 
 
-def raw_feed(spark: SparkSession, paths: TablePaths, table: str) -> DataFrame:
-    """One input table as stored, with its declared schema (no floors, no renames)."""
-    return read_input(spark, paths, table)
-
-
 PLAY_TABLES = ("topic1_events", "topic2_events", "topic3_events", "topic4_events", "topic5_events")
 ALL_ACTIVITY_TABLES = PLAY_TABLES + ("social_feed",)

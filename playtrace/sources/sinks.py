@@ -1,33 +1,39 @@
 """Writing date-partitioned Parquet tables.
 
-Four write modes cover the stored models:
+Four ways to write cover the stored models:
 
 * ``write_full``           replace the whole table;
 * ``overwrite_partitions`` replace an explicit list of date partitions, clear the
   listed dates that produced no rows, and add rows that fall outside the list
   unless an identical row is already stored;
-* ``append_rows`` / ``merge_insert_only`` add rows (only rows with new keys);
+* ``append_rows``          add rows;
 * ``upsert_by_key``        replace stored rows by key and insert new keys.
 
-Replacements go through Spark's dynamic partition overwrite, so a reader sees a
-listed partition either before or after a run, never half-written.  Appends
-place every row of one ``keep_together`` group in the same file, and each file
-is committed whole, so a group is stored completely or not at all; rerunning an
-interrupted insert-only step therefore converges to the uninterrupted result.
+Replacements go through Spark's dynamic partition overwrite, which deletes each
+partition before it moves the new one into place.  A run that stops in between
+is put right by running it again: ``overwrite_partitions`` works its rows out
+anew, and ``replace_groups``, whose rows come from the table itself, leaves a
+staged copy that ``finish_replacements`` puts in place.  Appends put every row
+of one ``keep_together`` group in the same file, and each file is committed
+whole, so a group is stored completely or not at all.
+
+``settled`` keeps what a run decided from tables that it is about to change, so
+that a second attempt decides the same.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from playtrace.sources.tables import path_exists, read_stored, read_table
+from playtrace.sources.tables import file_system, path_exists, read_note, read_stored, read_table, write_note
 
 
 def table_layout(df: DataFrame, partition_col: str, cluster_by: Sequence[str] = ()) -> DataFrame:
@@ -146,15 +152,12 @@ def new_keys_only(spark: SparkSession, df: DataFrame, location: str, key: Sequen
     return df.join(known, key, "left_anti")
 
 
-def merge_insert_only(spark: SparkSession, df: DataFrame, location: str, key: Sequence[str],
-                      partition_col: str, schema: T.StructType, cluster_by: Sequence[str] = ()) -> None:
-    """Append the rows of ``df`` whose key is not stored yet; stored rows never change.
-
-    Rows of one batch that share a new key are all kept (and share a file), and
-    a rerun of the same batch adds nothing.
-    """
-    fresh = new_keys_only(spark, df.select(*schema.fieldNames()), location, key, schema)
-    append_rows(fresh, location, partition_col, schema, cluster_by, keep_together=list(key))
+def settled(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of ``make()`` as the first finished attempt wrote them to ``path``; later attempts read them again."""
+    if not path_exists(spark, f"{path}.done"):
+        make().write.mode("overwrite").parquet(path)
+        write_note(spark, f"{path}.done")
+    return spark.read.parquet(path)
 
 
 def _staging_path(location: str) -> str:
@@ -162,10 +165,38 @@ def _staging_path(location: str) -> str:
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created in the current call."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    """Remove a staging file or folder this module created in the current call."""
+    fs, p = file_system(spark, path)
+    fs.delete(p, True)
+
+
+def _put_in_place(spark: SparkSession, content_path: str, location: str, partition_col: str, dates: Sequence[str],
+                  cluster_by: Sequence[str]) -> None:
+    """Give the listed partitions the staged rows; those without any end empty."""
+    content = spark.read.parquet(content_path)
+    filled = _dates(content, partition_col)
+    if filled:
+        _replace(content, location, partition_col, cluster_by)
+    empty = [d for d in map(dt.date.fromisoformat, dates) if d not in filled]
+    _clear_partitions(spark, location, partition_col, content.schema, empty)
+
+
+def finish_replacements(spark: SparkSession, *locations: str) -> None:
+    """Complete the replacements that stopped runs left half done in these tables.
+
+    Call it before a run reads or changes tables that ``replace_groups`` maintains, while no other run writes them.
+    Staged folders of earlier runs stay where they are, noted as applied.
+    """
+    for location in locations:
+        if not path_exists(spark, location):
+            continue
+        fs, folder = file_system(spark, location)
+        names = {status.getPath().getName() for status in fs.listStatus(folder)}
+        for name in sorted(n.removesuffix(".ready") for n in names if n.startswith("_staging-") and n.endswith(".ready")):
+            if f"{name}.applied" not in names:
+                staged = f"{location.rstrip('/')}/{name}"
+                _put_in_place(spark, staged, location, **json.loads(read_note(spark, f"{staged}.ready")))
+                write_note(spark, f"{staged}.applied")
 
 
 def replace_groups(spark: SparkSession, df: DataFrame, groups: DataFrame, location: str, key: Sequence[str],
@@ -176,10 +207,11 @@ def replace_groups(spark: SparkSession, df: DataFrame, groups: DataFrame, locati
     Only partitions that hold a deleted row or receive a new row are rewritten.
     Their new content is first materialised in a hidden ``_staging-*`` folder
     inside the table (readers of the table skip it), since it is derived from
-    the partitions being replaced.  If a write fails, the staged folders stay, so
-    no stored row is lost.
+    the partitions being replaced.  If the run stops while partitions are being
+    replaced, ``finish_replacements`` completes it from there.
     """
     key = list(key)
+    finish_replacements(spark, location)
     out = df.select(*schema.fieldNames())
     if not path_exists(spark, location):
         table_layout(out, partition_col, cluster_by).write.partitionBy(partition_col).mode("overwrite").parquet(location)
@@ -199,12 +231,11 @@ def replace_groups(spark: SparkSession, df: DataFrame, groups: DataFrame, locati
     kept = part.join(keys, hit2, "left_anti").select(*schema.fieldNames())
     content_path = _staging_path(location)
     kept.unionByName(new).write.mode("overwrite").parquet(content_path)
-    content = read_table(spark, content_path, schema)
-    if touched:
-        _replace(content, location, partition_col, cluster_by)
-    _clear_partitions(spark, location, partition_col, schema, sorted(replaced_dates - _dates(content, partition_col)))
-    # Only after success: until then the staged copy may be all that is left of a partition.
-    for path in (content_path, staged_path, groups_path):
+    todo = {"partition_col": partition_col, "dates": [d.isoformat() for d in touched], "cluster_by": list(cluster_by)}
+    write_note(spark, f"{content_path}.ready", json.dumps(todo))
+    _put_in_place(spark, content_path, location, **todo)
+    # The note goes first: without it, nobody applies the staged rows again.
+    for path in (f"{content_path}.ready", content_path, staged_path, groups_path):
         _remove_own(spark, path)
 
 

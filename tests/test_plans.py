@@ -54,6 +54,20 @@ def test_metrics_have_no_expand(spark, built):
     assert "Expand" not in plan and not any(f in plan for f in FORBIDDEN)
 
 
+def test_metrics_count_users_before_labels_are_joined(spark, built):
+    paths, wh = built
+    inter = read_stored(spark, wh.interactions, schemas.SOCIAL_SESSION_INTERACTIONS)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(so.social_session_metrics(inter, read_input(spark, paths, "campaign_users")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Lower lines of a plan run first.
+    assert "SortMergeJoin" in plan
+    assert re.search(r"Exchange hashpartitioning\([^)]*user_id", plan[plan.index("SortMergeJoin"):])
+
+
 def test_daily_scans_prune_dates(spark, built):
     paths, wh = built
     days = models.two_days(dt.date(2022, 4, 30))
