@@ -4,8 +4,10 @@ Each query lands every micro-batch in a landing table first, under a
 ``batch_id`` partition written with dynamic overwrite, so a batch replayed after
 a failure replaces its own landing instead of adding to it.  The derived table
 is then recomputed only for the keys the batch touched, from all landed rows of
-those keys, and written by key; replaying a batch therefore converges to the
-same table.  No row is ever dropped as late: there is no watermark.
+those keys, and written by key.  What a batch finds in the tables before it
+changes them, such as the days whose rows move, is kept under its ``batch_id``
+first, so a replayed batch works on the same and ends with the same table.  No
+row is ever dropped as late: there is no watermark.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from playtrace.functions import utc_date
 from playtrace.operators.play_sessions import play_session_properties
 from playtrace.operators.social import SOCIAL_HISTORY_START, earliest_rows, social_events
 from playtrace.operators.users import enriched_events
-from playtrace.sources.sinks import overwrite_partitions, replace_groups
+from playtrace.sources.sinks import finish_replacements, overwrite_partitions, replace_groups, settled
 from playtrace.sources.tables import path_exists
 
 
@@ -121,8 +123,10 @@ def maintain_social_instances(spark: SparkSession, stream: DataFrame, table: str
         first = earliest_rows(scoped, _GROUP).select(
             "src_date", utc_date("time").alias("date"), "time", "user_id", "game", "country_code",
             "social_session_id").distinct()
-        old = _null_safe_semi(_landed(spark, earliest_t, _EARLIEST_SCHEMA), groups, _GROUP)
-        days = sorted({r[0] for r in old.select("date").union(first.select("date")).distinct().collect()})
+        finish_replacements(spark, earliest_t)
+        touched = settled(spark, f"{work}/batches/{batch_id}/days", lambda: _null_safe_semi(
+            _landed(spark, earliest_t, _EARLIEST_SCHEMA), groups, _GROUP).select("date").union(first.select("date")).distinct())
+        days = sorted({r[0] for r in touched.distinct().collect()})
         replace_groups(spark, first, groups, earliest_t, _GROUP, "date", _EARLIEST_SCHEMA)
         inst = (_landed(spark, earliest_t, _EARLIEST_SCHEMA).filter(F.col("date").isin([F.lit(d) for d in days]))
                 .drop("src_date").distinct())

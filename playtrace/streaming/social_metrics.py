@@ -14,8 +14,9 @@ micro-batch updates, in order and only for what it touched:
    and over all days of a session whose creators changed.
 
 So a hot social session costs only its new days per batch, unless an earlier
-touch really changes its creator.  Every write is by key from landed data, so a
-replayed batch converges to the same tables, which end equal to the batch builds.
+touch really changes its creator.  Every write is by key from landed data.  What
+a batch changes is worked out and stored before its first write, since a replay
+would compare the changed tables with themselves and see no change.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from playtrace.functions import surrogate_key, utc_date
 from playtrace.operators.play_sessions import play_session_properties, user_acquisition_dates
 from playtrace.operators.social import (SOCIAL_HISTORY_START, earliest_rows, social_events,
                                         social_session_interactions, social_session_metrics)
-from playtrace.sources.sinks import overwrite_partitions, replace_groups
+from playtrace.sources.sinks import finish_replacements, overwrite_partitions, replace_groups, settled
 from playtrace.streaming.maintain import _EARLIEST_SCHEMA, _GROUP, _land, _landed, _null_safe_semi, _start
 
 SESSION = ["game", "social_session_id"]
@@ -65,6 +66,10 @@ class SocialChain:
         self.interactions = f"{work}/social_session_interactions"
         self.metrics = f"{work}/social_session_metrics"
 
+    def batch(self, batch_id: int, name: str) -> str:
+        """Where a batch keeps what it found before it changed any table."""
+        return f"{self.work}/_batches/{batch_id}/{name}"
+
 
 def _dates(df: DataFrame, col: str) -> list:
     return sorted({r[0] for r in df.select(col).distinct().collect()})
@@ -85,9 +90,12 @@ def _update_properties(spark: SparkSession, ch: SocialChain, play: DataFrame, ba
     props_old = _null_safe_semi(_landed(spark, ch.properties, schemas.PLAY_SESSION_PROPERTIES),
                                 sessions, ["play_session_id"])
     pairs = (props_old.unionByName(props_new).filter(F.col("first_user_id").isNotNull())
-             .select(F.col("first_user_id").alias("user_id"), F.col("first_game").alias("game"))
-             .distinct().checkpoint(eager=True))
-    acq_old = _null_safe_semi(_landed(spark, ch.acquisitions, ACQ_SCHEMA), pairs, ["user_id", "game"]).checkpoint(eager=True)
+             .select(F.col("first_user_id").alias("user_id"), F.col("first_game").alias("game")).distinct())
+    acq = _landed(spark, ch.acquisitions, ACQ_SCHEMA)
+    same = pairs["user_id"].eqNullSafe(acq["user_id"]) & pairs["game"].eqNullSafe(acq["game"])
+    before = settled(spark, ch.batch(batch_id, "acquisitions"), lambda: pairs.join(acq, same, "left").select(
+        pairs["user_id"], pairs["game"], F.col("acquisition_date").alias("_before")))
+    pairs = before.select("user_id", "game")
     replace_groups(spark, props_new, props_new.select("id"), ch.properties, ["id"], "acquisition_date",
                    schemas.PLAY_SESSION_PROPERTIES)
     props = _landed(spark, ch.properties, schemas.PLAY_SESSION_PROPERTIES)
@@ -95,10 +103,9 @@ def _update_properties(spark: SparkSession, ch: SocialChain, play: DataFrame, ba
                         & props["first_game"].eqNullSafe(pairs["game"]), "left_semi")
     acq_new = user_acquisition_dates(scoped).checkpoint(eager=True)
     replace_groups(spark, acq_new, pairs, ch.acquisitions, ["user_id", "game"], "acquisition_date", ACQ_SCHEMA)
-    o = acq_old.select("user_id", "game", F.col("acquisition_date").alias("_o"))
-    n = acq_new.select("user_id", "game", F.col("acquisition_date").alias("_n"))
-    both = o.join(n, ["user_id", "game"], "full")
-    return both.filter(~F.col("_o").eqNullSafe(F.col("_n"))).select("user_id", "game").checkpoint(eager=True)
+    # Creators never match a NULL user or game, so an ordinary join will do.
+    return (before.join(acq_new, ["user_id", "game"], "left")
+            .filter(~F.col("_before").eqNullSafe(F.col("acquisition_date"))).select("user_id", "game").checkpoint(eager=True))
 
 
 def _update_instances(spark: SparkSession, ch: SocialChain, social: DataFrame, batch_id: int):
@@ -118,8 +125,9 @@ def _update_instances(spark: SparkSession, ch: SocialChain, social: DataFrame, b
     first = (earliest_rows(_null_safe_semi(landed, groups, _GROUP), _GROUP)
              .select("src_date", utc_date("time").alias("date"), "time", "user_id", "game", "country_code",
                      "social_session_id").distinct().checkpoint(eager=True))
-    old = _null_safe_semi(_landed(spark, ch.earliest, _EARLIEST_SCHEMA), groups, _GROUP).checkpoint(eager=True)
-    keys = old.select(*SESSION_DAY).unionByName(first.select(*SESSION_DAY)).distinct().checkpoint(eager=True)
+    old = _null_safe_semi(_landed(spark, ch.earliest, _EARLIEST_SCHEMA), groups, _GROUP)
+    keys = settled(spark, ch.batch(batch_id, "session-days"), lambda: old.select(*SESSION_DAY).unionByName(
+        first.select(*SESSION_DAY)).distinct())
     days = _dates(keys, "date")
     replace_groups(spark, first, groups, ch.earliest, _GROUP, "date", _EARLIEST_SCHEMA)
     inst = (_landed(spark, ch.earliest, _EARLIEST_SCHEMA).filter(_isin("date", days)).drop("src_date").distinct())
@@ -141,7 +149,9 @@ def _update_creators(spark: SparkSession, ch: SocialChain, added: DataFrame, cha
     gain = cmp.filter(F.col("_o").isNull() | (F.col("_a") <= F.col("_o")))
     from_new = (a.join(gain, SESSION).filter(F.col("time") == F.col("_a"))
                 .select(*schemas.SOCIAL_SESSION_INSTANCES.fieldNames()))
-    keep_old = (old_c.join(gain.filter(F.col("_a") == F.col("_o")).select(*SESSION), SESSION, "left_semi")
+    # Only rows of the earliest time: after a stop, creators that were replaced may still be there.
+    keep_old = (old_c.join(gain.filter(F.col("_a") == F.col("_o")).select(*SESSION, F.col("_o").alias("time")),
+                           [*SESSION, "time"], "left_semi")
                 .select(*schemas.SOCIAL_SESSION_INSTANCES.fieldNames()))
     by_user = stored.join(changed_users, ["user_id", "game"], "left_semi").select(*SESSION).distinct()
     reattach = (stored.join(by_user, SESSION, "left_semi").join(gain.select(*SESSION), SESSION, "left_anti")
@@ -184,6 +194,7 @@ def maintain_social_metrics(spark: SparkSession, stream: DataFrame, labels: Data
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint(eager=True)
+        finish_replacements(spark, ch.properties, ch.acquisitions, ch.earliest, ch.creators, ch.interactions, ch.metrics)
         play = batch.filter(F.col("_source") == "play").select(*schemas.CONFORMED_EVENTS.fieldNames())
         social = batch.filter(F.col("_source") == "social").select(*schemas.SOCIAL_FEED.fieldNames())
         changed_users = _update_properties(spark, ch, play, batch_id)

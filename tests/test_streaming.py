@@ -87,3 +87,36 @@ def test_social_chain_tables_equal_builds(spark, split_dir, duck001):
         (chain.metrics, schemas.SOCIAL_SESSION_METRICS, "social_session_metrics"),
     ]:
         assert_same_rows(read_stored(spark, location, schema), duck001.execute(chained_sql(target)).df())
+
+
+def test_social_chain_resumes_a_batch_that_stopped_between_tables(spark, split_dir, duck001, monkeypatch):
+    """The stop comes when acquisition dates have changed and creators have not."""
+    from playtrace import schemas
+    from playtrace.plans.workspace import Warehouse
+    from playtrace.sources.tables import TablePaths, read_input, read_stored
+    from playtrace.streaming import social_metrics as chained
+    from playtrace.streaming.sources import conformed_feed_stream, input_stream
+    paths, wh = TablePaths.in_folder(split_dir), Warehouse.fresh(spark, "chain-stopped")
+    chain, calls = chained.SocialChain(wh.table("chain")), []
+    update = chained._update_creators
+
+    def stops_once(*args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return update(*args)
+
+    def run():
+        stream = chained.tagged_stream(conformed_feed_stream(spark, paths, max_files_per_trigger=2),
+                                       input_stream(spark, paths, "social_feed", max_files_per_trigger=2))
+        chained.maintain_social_metrics(spark, stream, read_input(spark, paths, "campaign_users"), chain,
+                                        wh.table("_checkpoints/chain")).awaitTermination()
+
+    monkeypatch.setattr(chained, "_update_creators", stops_once)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    run()
+    assert_same_rows(read_stored(spark, chain.creators, schemas.SOCIAL_SESSION_CREATORS),
+                     duck001.execute(chained_sql("social_session_creators")).df())
+    assert_same_rows(read_stored(spark, chain.metrics, schemas.SOCIAL_SESSION_METRICS),
+                     duck001.execute(chained_sql("social_session_metrics")).df())
