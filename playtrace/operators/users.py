@@ -127,18 +127,23 @@ def new_vs_returning_daily(properties: DataFrame, users: DataFrame) -> DataFrame
                       (F.col("active_users") - F.col("new_users")).alias("returning_users"))
 
 
-def social_vs_nonsocial_retention(users: DataFrame, properties: DataFrame, instances: DataFrame) -> DataFrame:
-    """Day-7 retention of users who touched a social session on their acquisition day
-    versus those who did not."""
+def first_day_social(users: DataFrame, properties: DataFrame, instances: DataFrame) -> DataFrame:
+    """Users acquired at least 7 days before the last activity, with ``active_d7`` and whether they touched a social
+    session on their acquisition day."""
     last = last_activity_date(properties)
     u = _active_on(users, properties, [7]).filter(F.date_add("acquisition_date", 7) <= F.lit(last))
     touched = (instances.filter(F.col("user_id").isNotNull())
                .select("user_id", "game", F.col("date").alias("acquisition_date")).distinct()
                .withColumn("social", F.lit(True)))
     j = join_null_safe(u, touched, ["user_id", "game", "acquisition_date"], "left")
-    j = j.withColumn("social", F.coalesce("social", F.lit(False)))
-    out = j.groupBy("game", "social").agg(F.count("*").cast("bigint").alias("users"),
-                                          F.sum("active_d7").cast("bigint").alias("retained_d7"))
+    return j.withColumn("social", F.coalesce("social", F.lit(False)))
+
+
+def social_vs_nonsocial_retention(users: DataFrame, properties: DataFrame, instances: DataFrame) -> DataFrame:
+    """Day-7 retention of users who touched a social session on their acquisition day
+    versus those who did not."""
+    out = first_day_social(users, properties, instances).groupBy("game", "social").agg(
+        F.count("*").cast("bigint").alias("users"), F.sum("active_d7").cast("bigint").alias("retained_d7"))
     return out.select("game", "social", "users", "retained_d7", (F.col("retained_d7") / F.col("users")).alias("rate_d7"))
 
 

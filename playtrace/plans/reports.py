@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrace import schemas
-from playtrace.operators import activity, graph, session_reports, social_reports, users
-from playtrace.plans import models
+from playtrace.operators import activity, graph, readouts, session_reports, social_reports, users
+from playtrace.plans import jobs, models
 from playtrace.plans.workspace import Warehouse
-from playtrace.sources.feeds import ALL_ACTIVITY_TABLES, conformed_feeds
+from playtrace.sources.feeds import ALL_ACTIVITY_TABLES, PLAY_TABLES, conformed_feeds
 from playtrace.sources.tables import TablePaths, read_input, read_stored
 
 #: The stored models that each model is made of.
@@ -266,3 +266,41 @@ def transitive_campaign_credit(spark: SparkSession, source_dir: str) -> DataFram
 def influence_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Creators scored by direct and indirect influence over the referral graph."""
     return graph.influence_rank(Stored(spark, source_dir, "influence_rank").interactions())
+
+
+# ---- readouts -----------------------------------------------------------------------------
+
+def creator_rule_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per game: how often inferred creators are those of the creation receipts."""
+    s = Stored(spark, source_dir, "creator_rule_accuracy")
+    return readouts.creator_rule_accuracy(s.creators(), read_input(spark, s.paths, "creation_receipts"))
+
+
+def lapsed_player_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and game: lapsed players who come back, socially or not, and stay."""
+    s = Stored(spark, source_dir, "lapsed_player_returns")
+    return readouts.lapsed_player_returns(s.properties(), s.interactions())
+
+
+def experiment_readout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per experiment group: later return and purchases against the test's other users."""
+    s = Stored(spark, source_dir, "experiment_readout")
+    return readouts.experiment_readout(session_reports.experiment_exposures(s.conformed()), s.properties())
+
+
+def social_uplift_on_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per game: effect of social play on the first day on day-7 retention."""
+    s = Stored(spark, source_dir, "social_uplift_on_retention")
+    return readouts.social_uplift_on_retention(s.user_properties(), s.properties(), s.instances())
+
+
+def player_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The player behind each id of the five play feeds."""
+    paths = TablePaths.in_folder(source_dir)
+    return readouts.player_identity_groups([read_input(spark, paths, t) for t in PLAY_TABLES])
+
+
+def stored_session_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per acquisition date: what insert-only session properties lack against a fresh build."""
+    return readouts.stored_session_drift(jobs.play_session_properties_daily(spark, source_dir),
+                                         jobs.play_session_properties_build(spark, source_dir))

@@ -41,6 +41,8 @@ SOCIAL_FEED = _struct(("date", D), ("time", TS), ("user_id", S), ("game", S), ("
 CAMPAIGN_USERS = _struct(("cohort", D), ("campaign_name", S), ("adset_id", S), ("ad_id", S),
                          ("ad_name", S), ("country_code", S), ("game", S), ("user_id", S))
 
+CREATION_RECEIPTS = _struct(("date", D), ("time", TS), ("game", S), ("social_session_id", S), ("user_id", S))
+
 INPUTS: dict[str, T.StructType] = {
     "topic1_events": TOPIC1_EVENTS,
     "topic2_events": TOPIC2_EVENTS,
@@ -49,6 +51,7 @@ INPUTS: dict[str, T.StructType] = {
     "topic5_events": TOPIC5_EVENTS,
     "social_feed": SOCIAL_FEED,
     "campaign_users": CAMPAIGN_USERS,
+    "creation_receipts": CREATION_RECEIPTS,
 }
 
 # The conformed staging row: one per feed event, 17 columns.
