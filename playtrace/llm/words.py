@@ -105,7 +105,8 @@ def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     return np.cumsum(marks[:-1]) > 0
 
 
-def _block(data: np.ndarray, bounds: np.ndarray) -> TextBlock:
+def block_of(data: np.ndarray, bounds: np.ndarray) -> TextBlock:
+    """Texts that follow each other in `data`, with their words."""
     inside = np.zeros(len(data) + 2, bool)
     np.logical_not(SPACE[data], out=inside[1:-1])
     first = inside[1:-1] & ~inside[:-2]
@@ -127,5 +128,5 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
     at = 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
-        yield batch.slice(at, to - at), _block(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
+        yield batch.slice(at, to - at), block_of(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
         at = to

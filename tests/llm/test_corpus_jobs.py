@@ -9,13 +9,16 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from playtrace.llm import (exact_copies, main_text, packing, quality_rules, repeated_passages, secrets, similar_documents,
                            source_mix, url_filter, web_archives)
+from playtrace.llm.words import text_blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -100,6 +103,34 @@ def test_model_probabilities_add_up():
         assert abs(model.probability(history * SYMBOLS + np.arange(SYMBOLS)).sum() - 1) < 1e-9
 
 
+@pytest.mark.parametrize("ranges", [3, 40])
+def test_word_probabilities(spark, documents, ranges):
+    from playtrace.llm.character_model import discounts
+    from playtrace.llm.word_counts import text_bits
+    model = quality_rules.corpus_model(documents)
+    words = [WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")) for t in TEXTS]
+    seen = Counter(w for text in words for w in text)
+    taken, total = discounts(*(sum(n == k for n in seen.values()) for k in (1, 2, 3, 4))), seen.total()
+    left = sum(taken[min(n, 3)] for n in seen.values()) / total
+
+    @cache
+    def bits(word, others):
+        _, block = next(text_blocks(pa.RecordBatch.from_pydict({"text": [word]})))
+        return -np.logaddexp2(np.log2((others - taken[min(others, 3)]) / total) if others else -np.inf,
+                              np.log2(left) - model.spelling(block, np.array([0]))[0])
+
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    try:
+        got = {r.key: r.bits for r in text_bits(documents, spark.sparkContext.broadcast(model), F.hash("doc_id").cast("long")).collect()}
+        keys = {r.doc_id: r.key for r in documents.select("doc_id", F.hash("doc_id").alias("key")).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert len(got) == sum(map(bool, words))
+    for i, text in enumerate(words):
+        if text:
+            assert got[keys[i]] == pytest.approx(sum(n * bits(w, seen[w] - n) for w, n in Counter(text).items()), rel=0.01)
+
+
 def test_similar_documents(documents):
     def shingles(text):
         w = WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
