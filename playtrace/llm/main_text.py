@@ -2,8 +2,8 @@
 
 Parser events cut a page into lines, one per block of text, each with the tags it took.  Content lines have much text per
 tag.  The ratios are smoothed along the page, so that a short paragraph between long ones counts as content and a long
-line in a menu doesn't, and a threshold parts them in two clusters.  The text is everything in the element that holds
-the content lines, except parts whose element or name marks them as something else.
+line in a menu doesn't, and a threshold parts them in two clusters.  Lines mostly of links aren't content.  The text is
+everything in the element that holds all content lines, except parts whose element or name marks them as something else.
 """
 
 from __future__ import annotations
@@ -38,14 +38,16 @@ SPREAD = 1.5
 
 
 class _Lines(HTMLParser):
-    """Collects lines as (text, tags, elements open around it); text in other parts is left out but its tags count."""
+    """Collects lines as (text, tags, elements open around it, whether links are most of it); text in other parts is left out
+    but its tags count."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
         self.main: set[int] = set()
         self._open: list[tuple[str, int, bool]] = []  # name, number, whether it is another part
-        self._number = self._tags = 0
+        self._number = self._tags = self._linked = 0
+        self._in_link = False
         self._text: list[str] = []
 
     def end_line(self) -> None:
@@ -53,8 +55,9 @@ class _Lines(HTMLParser):
         self._text.clear()
         if text:
             other = bool(self._open) and self._open[-1][2]
-            self.lines.append(("" if other else text, self._tags, tuple(x[1] for x in self._open)))
+            self.lines.append(("" if other else text, self._tags, tuple(x[1] for x in self._open), 2 * self._linked > len(text)))
             self._tags = 0
+        self._linked = 0
 
     def _is_other(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in OTHER or tag == "header" and not any(x[0] in MAIN for x in self._open):
@@ -70,6 +73,8 @@ class _Lines(HTMLParser):
         if tag in INLINE:
             if tag == "br":
                 self._text.append(" ")
+            elif tag == "a":
+                self._in_link = any(k == "href" for k, _ in attrs)
             return
         self.end_line()
         if tag in VOID:
@@ -84,9 +89,12 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag):
         self._tags += 1
+        if tag == "a":
+            self._in_link = False
         if tag in INLINE or tag in VOID:
             return
         self.end_line()
+        self._in_link = False  # for links without an end tag
         for i in range(len(self._open) - 1, -1, -1):
             if self._open[i][0] == tag:
                 del self._open[i:]
@@ -96,6 +104,8 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data):
         self._text.append(data)
+        if self._in_link:
+            self._linked += len(data.strip())
 
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
@@ -114,21 +124,22 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    lengths = np.array([len(text) for text, _, _ in page.lines])
+    lengths = np.array([len(text) for text, _, _, _ in page.lines])
     if not lengths.any():
         return ""
-    content = np.where(content_lines(lengths / np.maximum(1, [tags for _, tags, _ in page.lines])), lengths, 0)
+    own = np.where([links for _, _, _, links in page.lines], 0, lengths)
+    content = np.where(content_lines(own / np.maximum(1, [tags for _, tags, _, _ in page.lines])), own, 0)
     if not content.any():
         content = lengths
     inside: dict[int, int] = {}
-    for length, (_, _, around) in zip(content.tolist(), page.lines):
+    for length, (_, _, around, _) in zip(content.tolist(), page.lines):
         for element in around:
             inside[element] = inside.get(element, 0) + length
     region = {x for x in page.main if inside.get(x)}
-    if 2 * sum(n for n, (_, _, around) in zip(content.tolist(), page.lines) if not region.isdisjoint(around)) < content.sum():
-        # The innermost element with nearly all content; elements are numbered from the outside in.
-        region = {max((x for x, n in inside.items() if 10 * n >= 9 * content.sum()), default=0)}
-    return "\n\n".join(text for text, _, around in page.lines if text and (region == {0} or not region.isdisjoint(around)))
+    if 2 * sum(n for n, (_, _, around, _) in zip(content.tolist(), page.lines) if not region.isdisjoint(around)) < content.sum():
+        # The innermost element with all content; elements are numbered from the outside in.
+        region = {max((x for x, n in inside.items() if n == content.sum()), default=0)}
+    return "\n\n".join(text for text, _, around, _ in page.lines if text and (region == {0} or not region.isdisjoint(around)))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -217,6 +217,12 @@ def test_main_text():
     assert main_text.main_text("") == main_text.main_text("<nav>a</nav>") == ""
 
 
+def test_main_text_keeps_short_lines_around_a_long_paragraph():
+    long = "A long paragraph of many words. " * 16
+    page = f"<body><div><a href=/>Home</a></div><div><a href=/n>News</a></div><div><h1>My title</h1><p>{long}</p><p>Short end.</p></div></body>"
+    assert main_text.main_text(page) == f"My title\n\n{long.strip()}\n\nShort end."
+
+
 def test_empty_tables(spark, documents, pages):
     none, blank = documents.limit(0), pages.limit(0)
     for job in (exact_copies.exact_copies, repeated_passages.without_repeated_passages, quality_rules.judge_quality, similar_documents.similar_documents,
