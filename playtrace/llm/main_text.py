@@ -4,11 +4,13 @@ Parser events cut a page into lines, one per block of text, each with the tags i
 tag.  The ratios are smoothed along the page, so that a short paragraph between long ones counts as content and a long
 line in a menu doesn't, and a threshold parts them in two clusters.  Lines mostly of links aren't content.  The text is
 everything in the element that holds all content lines, except parts whose element or name marks them as something else.
+A name counts only if it is a whole class, such as "site-footer" but not "has-footer", and not on what holds the main text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -28,15 +30,31 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that may lack one, and end with their parent.
 OPEN_ENDED = frozenset("p li dt dd tr td th thead tbody tfoot option colgroup caption".split())
-#: Words in a class, id or role of parts that aren't main text.
-NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist complementary "
-                  "contentinfo cookie cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice notices "
-                  "popup promo promoted promotion related replies respond share sharing sidebar signup social sponsor sponsored "
-                  "subscribe toolbar widget".split())
+#: Names, as class, id or role, of parts that aren't main text.  A template may also give them to what is around the text.
+LAYOUT = frozenset("banner breadcrumb breadcrumbs complementary contentinfo footer masthead menu modal nav navbar navigation notice notices popup "
+                   "share sharing sidebar signup social toolbar widget".split())
+#: Names of parts that may be longer than the main text.
+ADDED = frozenset("ad ads advert adverts advertisement advertising cookie cookies consent newsletter promo promoted promotion related sponsor "
+                  "sponsored subscribe".split())
+COMMENTS = frozenset("comment comments commentlist disqus replies respond".split())
+#: Words that may stand beside those in a name without changing what it means.
+PLAIN = frozenset("area articles bar block bottom box buttons container footer form global header icons inner item items left links list main "
+                  "media page post posts primary right secondary section site slot text thread top unit widgets wrap wrapper".split())
 #: Spread of the smoothing, in lines.
 SPREAD = 1.5
 
 
+def named_part(names: str) -> frozenset[str] | None:
+    """COMMENTS, ADDED or LAYOUT if one of the names, parted by white space, is made of their words and plain ones only."""
+    for name in names.split():
+        words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()))
+        if words <= LAYOUT | ADDED | COMMENTS | PLAIN:
+            for kind in (COMMENTS, ADDED, LAYOUT):
+                if not words.isdisjoint(kind):
+                    return kind
+    return None
+
+
 class _Lines(HTMLParser):
     """Collects lines as (text, tags, elements open around it, whether links are most of it); text in other parts is left out
     but its tags count."""
@@ -45,6 +63,8 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
         self.main: set[int] = set()
+        self.named: dict[int, frozenset[str]] = {}
+        self._holders: dict[str, set[int]] = {tag: set() for tag in MAIN}  # those elements and all around them
         self._open: list[tuple[str, int, bool]] = []  # name, number, whether it is another part
         self._number = self._tags = self._linked = 0
         self._in_link = False
@@ -62,11 +82,7 @@ class _Lines(HTMLParser):
     def _is_other(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in OTHER or tag == "header" and not any(x[0] in MAIN for x in self._open):
             return True
-        if tag in ("html", "body"):
-            return False
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        return bool(names) and not NAMES.isdisjoint(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())) \
-            or any(k == "hidden" for k, _ in attrs)
+        return tag not in ("html", "body") and any(k == "hidden" for k, _ in attrs)
 
     def handle_starttag(self, tag, attrs):
         self._tags += 1
@@ -84,8 +100,14 @@ class _Lines(HTMLParser):
             self._open.pop()
         other = self._open[-1][2] if self._open else False
         self._open.append((tag, self._number, other or self._is_other(tag, attrs)))
-        if tag in MAIN and not self._open[-1][2]:
+        if self._open[-1][2]:
+            return
+        if tag in MAIN:
             self.main.add(self._number)
+            self._holders[tag].update(x[1] for x in self._open)
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        if names and tag not in ("html", "body") and (kind := named_part(names)):
+            self.named[self._number] = kind
 
     def handle_endtag(self, tag):
         self._tags += 1
@@ -102,6 +124,24 @@ class _Lines(HTMLParser):
             if self._open[i][0] not in OPEN_ENDED and tag in OPEN_ENDED:
                 break
 
+    def leave_out_named(self) -> None:
+        """Empty the lines in parts with a name of something else.
+
+        Such a name doesn't count on <main> and what is around it, nor on an element with most of the text, unless that is
+        comments, or something added to the page that holds no <article>.  If nothing else is there, no name counts.
+        """
+        named = {x: kind for x, kind in self.named.items() if x not in self._holders["main"]}
+        if not named:
+            return
+        out = {x for x, kind in named.items() if kind is COMMENTS or kind is ADDED and x not in self._holders["article"]}
+        size: Counter[int] = Counter()
+        for text, _, around, _ in self.lines:
+            if out.isdisjoint(around):
+                size.update(dict.fromkeys((0, *around), len(text)))
+        if size[0]:
+            out |= {x for x in named if 2 * size[x] <= size[0]}
+            self.lines = [(text if out.isdisjoint(around) else "", tags, around, links) for text, tags, around, links in self.lines]
+
     def handle_data(self, data):
         self._text.append(data)
         if self._in_link:
@@ -124,6 +164,7 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
+    page.leave_out_named()
     lengths = np.array([len(text) for text, _, _, _ in page.lines])
     if not lengths.any():
         return ""

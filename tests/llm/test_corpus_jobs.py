@@ -223,6 +223,17 @@ def test_main_text_keeps_short_lines_around_a_long_paragraph():
     assert main_text.main_text(page) == f"My title\n\n{long.strip()}\n\nShort end."
 
 
+@pytest.mark.parametrize("around", [
+    '<div class="elementor-widget-container">%s</div>', '<div class="layout has-sidebar">%s</div>', '<article class="post no-sidebar">%s</article>',
+    '<div class="widget">%s</div>', '<main class="banner"><div class="menu">%s</div></main>', '<div id="sidebar"><article>%s</article></div>'])
+def test_main_text_in_wrappers_named_after_other_parts(around):
+    text = "<h1>My title</h1><p>The first paragraph of the text.</p><p>The second paragraph of the text.</p>"
+    others = '<div class="site-footer">About us</div><div class="related-posts"><article>Another text</article></div>'
+    comments = f'<div id="comments">{"<article class=comment><p>I like this text very much, thank you!</p></article>" * 9}</div>'
+    page = "<body>" + around % text + others + comments + "</body>"
+    assert main_text.main_text(page) == "My title\n\nThe first paragraph of the text.\n\nThe second paragraph of the text."
+
+
 def test_empty_tables(spark, documents, pages):
     none, blank = documents.limit(0), pages.limit(0)
     for job in (exact_copies.exact_copies, repeated_passages.without_repeated_passages, quality_rules.judge_quality, similar_documents.similar_documents,
