@@ -1,7 +1,8 @@
 """Secrets in texts: known forms, and strings too random to be words.
 
 Everything is Spark SQL functions.  A string of key-like characters counts as random when a window sliding over it
-reaches the entropy set for its class of characters.  The entropy follows the characters that enter and leave the
+reaches the entropy set for its class of characters.  If it has separators, as in key-<key>, and isn't random as a whole,
+its parts are judged on their own.  The entropy follows the characters that enter and leave the
 window, so it takes one step a character however long the string is.
 """
 
@@ -25,9 +26,14 @@ class CharacterClass:
 
 WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+#: Letters and digits next to a separator.
+PART = r"(?<=[+/_=-])[A-Za-z0-9]{20,}+|(?<![A-Za-z0-9])[A-Za-z0-9]{20,}+(?=[+/_=-])"
 #: The first class that fits a string decides.  A window of 20 has 4.3 bits at most, and 3.3 if of ten digits.
+#: One of random letters of one case and digits has 3.84 on average, and in one of a hundred less than 3.4.  Words joined to a
+#: number come near that, so strings with all digits in one place need more.
 CLASSES = (CharacterClass(r"^[0-9a-f]+$|^[0-9A-F]+$", 2.9),
            CharacterClass(r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.6),
+           CharacterClass(r"^(?=.*[0-9][A-Za-z]+[0-9])[A-Za-z0-9]+$", 3.4),
            CharacterClass(r"^(?=.*[0-9])[A-Za-z0-9]+$", 3.8))
 #: Harmless strings: numbers, UUIDs, placeholders.
 ALLOWED = (r"^[0-9+/_=-]+$", r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"(?i)example|placeholder|xxxx")
@@ -98,10 +104,15 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         _matches(text, ASSIGN, "assign", 0, lambda m: F.length(F.regexp_extract(m, ASSIGN, 2)) >= 6),
         _matches(text, r"AKIA[A-Z0-9]{16,}", "access", 1),
         _matches(text, r"[0-9a-f]{24,}", "hex", 2)))
-    new = F.filter("random", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+
+    def with_new(spans: str, more: str) -> Column:
+        return F.concat(spans, F.filter(more, lambda r: ~F.exists(spans, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))))
+
     return (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .select("doc_id", known.alias("known"), _matches(text, CANDIDATE, "random", 3, looks_random).alias("random"))
-            .select("doc_id", "known", F.array_sort(F.concat("known", new)).alias("spans")))
+            .select("doc_id", known.alias("known"), _matches(text, CANDIDATE, "random", 3, looks_random).alias("random"),
+                    _matches(text, PART, "random", 3, looks_random).alias("parts"))
+            .select("doc_id", "known", "parts", with_new("known", "random").alias("spans"))
+            .select("doc_id", "known", F.array_sort(with_new("spans", "parts")).alias("spans")))
 
 
 def spans_text(spans: Column) -> Column:

@@ -192,6 +192,20 @@ def test_secrets(spark):
     assert got == ["", "assign:2:17", "", "access:0:20", "hex:0:24", "random:0:22", "", "", ""]
 
 
+def test_secrets_of_lower_case_letters_and_digits(spark):
+    # Made-up keys.
+    pick = random.Random(3)
+    before = ["", "key-", "x=", "my_", "a/b+"]
+    keys = [(b, "".join(pick.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=20 + i % 21))) for b in before for i in range(420)]
+    words = ["internationalization2024", "a-title-of-several-words-from-2024", "the/path/to/some/page_12"]
+    texts = [f"é {b}{k} z" for b, k in keys] + words
+    rows = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = {r.doc_id: r.spans for r in rows.collect()}
+    found = Counter(b for i, (b, k) in enumerate(keys) if any(s.start <= 2 + len(b) and s.end == 2 + len(b + k) for s in spans[i]))
+    assert all(found[b] >= 0.98 * 420 for b in before)
+    assert not any(spans[len(keys) + i] for i in range(len(words)))
+
+
 def test_url_verdicts(spark, pages):
     unwanted = spark.createDataFrame([("http://bad.net/p/",), (None,), ("http://bad.net/p",)], "url string")
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, unwanted).collect()}
