@@ -2,7 +2,8 @@
 
 The mix is made of blocks of equally many words.  Blocks go to sources by highest quotients, and each source's blocks
 to its shards likewise, which gives every shard a whole number of blocks.  A shard's documents are then laid end to end
-in a seeded random order and its blocks taken from there, so the same documents give the same mix in every run.
+in a seeded random order and its blocks taken from there, so the same documents give the same mix in every run.  A source too
+small to win a block gets one cut to its target.
 """
 
 from __future__ import annotations
@@ -79,15 +80,17 @@ def source_mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
     blocks = F.round(F.sum("target").over(Window.partitionBy("_one")) / BLOCK_WORDS).cast("long")
     sources = stored(
         apportion(sources.withColumn("_one", F.lit(1)).withColumn("votes", F.col("target")).withColumn("seats", blocks), ["_one"], ["source"])
-        .select("source", "source_size", "target", F.col("won").alias("source_blocks"),
+        .select("source", "source_size", "target", F.when(F.col("target") > 0, F.greatest("won", F.lit(1))).otherwise(0).alias("source_blocks"),
+                F.when(F.col("won") > 0, BLOCK_WORDS).otherwise(F.ceil("target")).alias("block_words"),
                 F.least(F.lit(MOST_SHARDS), F.greatest(F.lit(1), F.ceil(F.col("source_size") / SHARD_WORDS))).alias("shards")), "sources")
     of = sources.withColumnRenamed("source", "_source")
     placed = (sized.join(of, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
               .withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("shards"))))
-    shards = placed.groupBy("source", "shard").agg(F.sum("size").alias("votes"), F.first("source_blocks").alias("seats"))
+    shards = placed.groupBy("source", "shard").agg(F.sum("size").alias("votes"), F.first("source_blocks").alias("seats"),
+                                                  F.first("block_words").alias("block_words"))
     quotas = apportion(shards, ["source"], ["shard"]).select(
         F.col("source").alias("_source"), F.col("shard").alias("_shard"), F.col("votes").alias("shard_size"),
-        F.least(F.col("won") * BLOCK_WORDS, F.floor(most_repeats * F.col("votes"))).alias("quota"))
+        F.least(F.col("won") * F.col("block_words"), F.floor(most_repeats * F.col("votes"))).alias("quota"))
     drawn = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
     before = F.sum("size").over(drawn.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     laid = placed.withColumn("before", before).join(

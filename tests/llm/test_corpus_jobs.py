@@ -159,6 +159,13 @@ def test_source_mix_is_near_its_targets(documents):
     assert all(abs(taken[s] - t) <= 2 * source_mix.BLOCK_WORDS for s, t in target.items())
 
 
+def test_source_mix_keeps_tiny_sources(spark):
+    rows = [(0, "large", "word " * 20_000), *((i, f"tiny{i}", "word " * i) for i in range(1, 60))]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    assert all(r.taken == 2 * r.size == r.target for r in source_mix.source_mix(documents).collect() if r.doc_id)
+    assert {r.doc_id for r in source_mix.mixed_documents(documents).collect()} == set(range(60))
+
+
 def test_apportionment_gives_seats_to_highest_quotients(spark):
     votes = [(1, 53), (2, 24), (3, 23), (4, 0)]
     quotients = sorted(((v / (2 * k - 1), -p) for p, v in votes for k in range(1, 20)), reverse=True)
