@@ -79,11 +79,12 @@ def _best_filling(counts: np.ndarray, lengths: list[int], room: int) -> list[int
     """Lengths to put into `room` so that the least is wasted.
 
     Depth-first over fillings of falling lengths.  The first filling tried is best fit: always the longest that still
-    fits.  A branch ends when its waste can't beat the best filling so far.  Undominated fillings suffice: one that
+    fits.  A branch ends when even all shorter pieces together can't beat the best filling so far.  Undominated fillings suffice: one that
     leaves room for another available piece is never kept, since that piece is tried with it.
     """
     best: list[int] = []
     waste, tries = room, TRIES
+    total = np.cumsum(counts * np.arange(len(counts)))  # of all pieces up to a length
     stack = [(room, len(lengths) - 1, ())]
     while stack and waste and tries:
         left, upto, chosen = stack.pop()
@@ -95,7 +96,7 @@ def _best_filling(counts: np.ndarray, lengths: list[int], room: int) -> list[int
                 best, waste = list(chosen), left
             continue
         longest = lengths[upto]
-        if left - longest < waste or longest * 2 > left:
+        if left - total[longest - 1] < waste:
             stack.append((left, upto - 1, chosen))  # without the longest that fits
         stack.append((left - longest, upto, (*chosen, longest)))
     return best

@@ -190,6 +190,11 @@ def test_packing(documents):
     assert len(sequences) <= 1 - -sum(map(len, ids)) // 2048
 
 
+def test_packing_fills_a_sequence_with_several_short_pieces():
+    sizes = np.array([1948, 1940, 45, 40, 35, 35, 30, 23])
+    assert np.bincount(packing.complete_bins(sizes, 2048), weights=sizes).tolist() == [2048, 2048]
+
+
 def test_secrets(spark):
     # Made-up credentials.
     texts = [None, "é token = 'abc123' x", "api-key: zzzzzzzz apikey:short", "AKIA" + "Q7" * 8 + " AKIA123", "f0" * 12 + "g", "Xk9vQ2mZ7rT4bL8wN1cJ5h",
