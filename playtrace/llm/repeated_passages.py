@@ -1,10 +1,9 @@
-"""Removing passages that occur more than once, by factoring every document against the whole corpus.
+"""Removing passages that occur more than once, by counting windows of words over the whole corpus.
 
-A document is read from left to right and split into factors: stretches that also stand elsewhere, as long as possible.
-Factors of at least `size` words are duplicate spans.  A factor goes on while the next window of `size` words occurs
-elsewhere too, whatever its source, so spans that cross from one source to another aren't lost at factor boundaries.
+Every `size` words in a row are a window.  A window that occurs twice, in any documents, marks all its words as repeated;
+marked words in a row are one span, so spans of any length come out whole without matching documents with each other.
 
-The reference index holds one anchor in about 14 words: of each window, the eight-word phrase with the smallest hash.
+The index holds one anchor in about 14 words: of each window, the eight-word phrase with the smallest hash.
 Equal windows have equal anchors.  So only windows whose anchor occurs at least twice are compared, by their hashes.
 """
 
