@@ -105,10 +105,10 @@ def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     return np.cumsum(marks[:-1]) > 0
 
 
-def block_of(data: np.ndarray, bounds: np.ndarray) -> TextBlock:
-    """Texts that follow each other in `data`, with their words."""
+def block_of(data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = SPACE) -> TextBlock:
+    """Texts that follow each other in `data`, with their words; `gaps` says which bytes part them."""
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(SPACE[data], out=inside[1:-1])
+    np.logical_not(gaps[data], out=inside[1:-1])
     first = inside[1:-1] & ~inside[:-2]
     last = inside[1:-1] & ~inside[2:]
     edges = bounds[(bounds > 0) & (bounds < len(data))]
@@ -117,7 +117,7 @@ def block_of(data: np.ndarray, bounds: np.ndarray) -> TextBlock:
     return TextBlock(data, bounds, np.flatnonzero(first), np.flatnonzero(last) + 1)
 
 
-def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
+def text_blocks(batch: pa.RecordBatch, column: str = "text", gaps: np.ndarray = SPACE) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
     """The batch in slices of about BLOCK_BYTES of text, each with the words of its texts; null counts as empty."""
     texts = batch.column(column).cast(pa.large_string()).fill_null("")
     if not len(texts):
@@ -128,5 +128,5 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
     at = 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
-        yield batch.slice(at, to - at), block_of(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
+        yield batch.slice(at, to - at), block_of(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at], gaps)
         at = to
