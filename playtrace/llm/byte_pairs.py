@@ -16,10 +16,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, functions as F
 
+from playtrace.llm.words import text_slices
+
 #: Bytes of text that a task splits into words at a time.  A longer text is taken alone.
 SLICE_BYTES = 4 << 20
 #: Words whose ids a task remembers, and the longest of them.
@@ -236,14 +237,6 @@ def encode_texts(texts: list[bytes], tokenizer_file: str) -> list[bytes]:
     return ids
 
 
-def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about SLICE_BYTES of a column."""
-    ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
-    starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
-    for a, b in zip(starts, [*starts[1:], len(ends)]):
-        yield batch.slice(a, b - a)
-
-
 def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Token ids of each document, as (doc_id, ids); ids are little-endian unsigned 32-bit numbers in a row.
 
@@ -253,7 +246,7 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 texts = part.column("text").cast(pa.binary()).fill_null(b"").to_pylist()
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(encode_texts(texts, tokenizer_file), pa.binary())],
                                                  ["doc_id", "ids"])
@@ -267,7 +260,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(tokenizer_file)
         for batch in batches:
-            for part in _slices(batch, "ids"):
+            for part in text_slices(batch, "ids", SLICE_BYTES):
                 texts = []
                 for ids in part.column("ids").fill_null(b"").to_pylist():
                     ids = np.frombuffer(ids, "<u4")

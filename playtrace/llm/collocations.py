@@ -28,6 +28,9 @@ NO_LANGUAGE = "und"
 #: trie has a pass over the texts of its own, so that a task's memory doesn't grow with the corpus.
 TRIE_PHRASES = 8_000_000
 
+#: Bytes of text whose phrases are counted at a time; a task needs about 100 times as much memory.
+BLOCK_BYTES = 1 << 19
+
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _GAP = _BREAK.copy()
@@ -48,7 +51,7 @@ def _word_keys(block: TextBlock, languages: list[str]) -> tuple[np.ndarray, np.n
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[TextBlock, list[str], np.ndarray, np.ndarray]]:
     for batch in batches:
-        for part, block in text_blocks(batch, gaps=_GAP):
+        for part, block in text_blocks(batch, gaps=_GAP, size=BLOCK_BYTES):
             if len(block.starts):
                 languages = part.column("lang").to_pylist()
                 yield block, languages, *_word_keys(block, languages)

@@ -15,11 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from playtrace.llm.tables import stored
+from playtrace.llm.words import text_slices
 
 LENGTH = 2048
 END_OF_TEXT = 0
 #: Pieces of a group, about.
 GROUP_PIECES = 20_000
+#: Bytes of text that a task splits into words at a time, and how many of the new words it encodes at a time.
+SLICE_BYTES = 4 << 20
+NEW_WORDS = 5_000
 #: Words whose ids a task remembers, and how many fillings it tries for a sequence.
 REMEMBERED = 500_000
 TRIES = 400
@@ -44,8 +48,10 @@ def tokenise(texts: list[str], tokenizer_file: str) -> list[bytes]:
     tokenizer, known = _word_ids(tokenizer_file)
     split = [text.encode().split() for text in texts]
     new = list(set().union(*split).difference(known))
-    for word, encoding in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-        known[word] = np.array(encoding.ids, "<u4").tobytes()
+    for at in range(0, len(new), NEW_WORDS):
+        some = new[at:at + NEW_WORDS]
+        for word, encoding in zip(some, tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
+            known[word] = np.array(encoding.ids, "<u4").tobytes()
     ids = [b"".join(map(known.__getitem__, words)) for words in split]
     for word in new[:max(0, len(known) - REMEMBERED)]:  # the words met first are the frequent ones
         del known[word]
@@ -57,8 +63,7 @@ def _pieces(tokenizer_file: str, length: int):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 source, start, size, crc = [], [], [], []
                 for i, ids in enumerate(tokenise([t or "" for t in part.column("text").to_pylist()], tokenizer_file)):
                     ids += end

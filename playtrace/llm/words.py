@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text whose words are worked out at a time; a longer text makes a block of its own.
 BLOCK_BYTES = 2 << 20
@@ -117,8 +118,9 @@ def block_of(data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = SPACE) ->
     return TextBlock(data, bounds, np.flatnonzero(first), np.flatnonzero(last) + 1)
 
 
-def text_blocks(batch: pa.RecordBatch, column: str = "text", gaps: np.ndarray = SPACE) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
-    """The batch in slices of about BLOCK_BYTES of text, each with the words of its texts; null counts as empty."""
+def text_blocks(batch: pa.RecordBatch, column: str = "text", gaps: np.ndarray = SPACE,
+                size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
+    """The batch in slices of about `size` bytes of text, each with the words of its texts; null counts as empty."""
     texts = batch.column(column).cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -127,6 +129,17 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text", gaps: np.ndarray =
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         yield batch.slice(at, to - at), block_of(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at], gaps)
         at = to
+    # Python workers outlive their tasks, so what they hold would be missing in later steps.
+    _powers.clear()
+    pa.default_memory_pool().release_unused()
+
+
+def text_slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about `size` bytes of a column; a longer text is taken alone or with few others."""
+    ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
+    for a, b in zip(starts, [*starts[1:], len(ends)]):
+        yield batch.slice(a, b - a)
