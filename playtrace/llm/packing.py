@@ -34,6 +34,8 @@ _tokenizers: dict[str, tuple] = {}
 def _word_ids(tokenizer_file: str):
     """The tokenizer, and its ids of words met before, kept for the tasks that the same Python worker runs later."""
     if tokenizer_file not in _tokenizers:
+        # Spark already has a task for every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         _tokenizers[tokenizer_file] = Tokenizer.from_file(tokenizer_file), {}
