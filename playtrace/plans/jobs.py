@@ -85,7 +85,7 @@ def play_session_properties_upsert(spark: SparkSession, source_dir: str,
     """A full build before ``first``, then one upsert run per date that revises
     the rows of every session with new rows."""
     paths, wh = _setup(spark, source_dir, "play_session_properties_upsert")
-    models.build_properties(spark, paths, wh, scope=DateScope(before=first))
+    models.build_revisable_properties(spark, paths, wh, scope=DateScope(before=first))
     for d in date_range(first, last):
         models.upsert_properties(spark, paths, wh, d)
     return read_stored(spark, wh.properties, schemas.PLAY_SESSION_PROPERTIES)

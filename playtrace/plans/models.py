@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from playtrace import schemas
 from playtrace.functions import surrogate_key
 from playtrace.operators.play_sessions import play_session_properties, user_acquisition_dates
+from playtrace.operators.session_state import merge_into_state, properties_of_state, session_state, start_state
 from playtrace.operators.social import (SOCIAL_HISTORY_START, creator_candidates, attach_acquisition,
                                         social_session_creators, social_session_instances,
                                         social_session_interactions, social_session_metrics)
@@ -22,7 +23,7 @@ from playtrace.plans.workspace import Warehouse
 from playtrace.sources.feeds import STANDARD_READINGS, DateScope, FeedReading, conformed_feeds
 from playtrace.operators.users import user_properties
 from playtrace.sources.sinks import (append_rows, finish_replacements, new_keys_only, overwrite_partitions, replace_groups,
-                                     settled, upsert_by_key, write_full)
+                                     settled, write_full)
 from playtrace.sources.tables import TablePaths, read_input, read_stored
 
 INSTANCE_CLUSTER = ("game", "country_code")
@@ -122,21 +123,26 @@ def new_properties(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_da
                    readings: Sequence[FeedReading] = STANDARD_READINGS) -> DataFrame:
     """The session rows a run appends: rows dated D-1 or D whose id is not stored, aggregated per session."""
     rows = conformed_feeds(spark, paths, readings, DateScope(dates=two_days(run_date)))
-    fresh = new_keys_only(spark, rows, wh.properties, ["id"], schemas.PLAY_SESSION_PROPERTIES)
-    return play_session_properties(fresh)
+    # Rows are combined for each id first, since very many can share one, such as those without a session.
+    fresh = new_keys_only(spark, session_state(rows), wh.properties, ["id"], schemas.PLAY_SESSION_PROPERTIES)
+    return properties_of_state(fresh)
+
+
+def build_revisable_properties(spark: SparkSession, paths: TablePaths, wh: Warehouse,
+                               readings: Sequence[FeedReading] = STANDARD_READINGS,
+                               scope: DateScope = DateScope()) -> None:
+    """Build session properties together with the state that ``upsert_properties`` merges later events into."""
+    state = start_state(session_state(conformed_feeds(spark, paths, readings, scope)), wh.session_state)
+    write_full(properties_of_state(state), wh.properties, "acquisition_date", schemas.PLAY_SESSION_PROPERTIES)
 
 
 def upsert_properties(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_date: dt.date,
                       readings: Sequence[FeedReading] = STANDARD_READINGS) -> None:
-    """Recompute every session with rows dated D-1 or D from all its rows dated up
-    to D, and replace its stored rows by id."""
+    """Revise every session that has rows dated D-1 or D, as if from all its rows dated up to D.
+
+    Reads the events of these two dates and the stored state, never older events."""
     recent = conformed_feeds(spark, paths, readings, DateScope(dates=two_days(run_date)))
-    sessions = recent.select("play_session_id").distinct()
-    history = conformed_feeds(spark, paths, readings, DateScope(before=run_date + dt.timedelta(days=1)))
-    touched = history.join(sessions, history["play_session_id"].eqNullSafe(sessions["play_session_id"]),
-                           "left_semi")
-    upsert_by_key(spark, play_session_properties(touched), wh.properties, ["id"], "acquisition_date",
-                  schemas.PLAY_SESSION_PROPERTIES)
+    merge_into_state(spark, session_state(recent), wh.session_state, wh.properties)
 
 
 def refresh_instances(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_date: dt.date) -> None:

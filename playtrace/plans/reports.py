@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrace import schemas
-from playtrace.operators import activity, graph, readouts, session_reports, social_reports, users
+from playtrace.operators import activity, graph, propensity, readouts, session_reports, social_reports, users
 from playtrace.plans import jobs, models
 from playtrace.plans.workspace import Warehouse
 from playtrace.sources.feeds import ALL_ACTIVITY_TABLES, PLAY_TABLES, conformed_feeds
@@ -304,3 +304,20 @@ def stored_session_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per acquisition date: what insert-only session properties lack against a fresh build."""
     return readouts.stored_session_drift(jobs.play_session_properties_daily(spark, source_dir),
                                          jobs.play_session_properties_build(spark, source_dir))
+
+
+def creator_identification_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per game: how often a learned creator and the earliest participant are the one that creation receipts name."""
+    paths = TablePaths.in_folder(source_dir)
+    return propensity.creator_identification(read_input(spark, paths, "social_feed"), read_input(spark, paths, "creation_receipts"))
+
+
+def retention_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well first-day behaviour predicts which new players return on day 7, on the latest cohorts."""
+    s = Stored(spark, source_dir, "retention_propensity_model")
+    return propensity.retention_propensity(s.user_properties(), s.properties(), s.instances())
+
+
+def purchase_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well a play session's start predicts a purchase in it, on the latest sessions."""
+    return propensity.purchase_propensity(Stored(spark, source_dir, "purchase_propensity_model").properties())

@@ -55,9 +55,9 @@ def streaming_play_session_properties(spark: SparkSession, source_dir: str,
                                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Session properties kept current from the feed streams, revised by id."""
     paths, wh = _setup(spark, source_dir, "streaming_play_session_properties")
-    landing, ckpt = wh.table("_landing/conformed"), wh.table("_checkpoints/properties")
+    ckpt = wh.table("_checkpoints/properties")
     _run_twice(lambda: maintain.maintain_play_session_properties(
-        spark, conformed_feed_stream(spark, paths, max_files_per_trigger=max_files_per_trigger), wh.properties, landing, ckpt))
+        spark, conformed_feed_stream(spark, paths, max_files_per_trigger=max_files_per_trigger), wh.properties, wh.session_state, ckpt))
     return read_stored(spark, wh.properties, schemas.PLAY_SESSION_PROPERTIES)
 
 

@@ -46,6 +46,10 @@ class Warehouse:
     def properties(self) -> str:
         return f"{self.root}/play_session_properties"
 
+    @property
+    def session_state(self) -> str:
+        return f"{self.root}/session_state"
+
     @property
     def instances(self) -> str:
         return f"{self.root}/social_session_instances"

@@ -26,7 +26,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -170,6 +171,19 @@ def _remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+@contextmanager
+def staged(spark: SparkSession, df: DataFrame, location: str) -> Iterator[DataFrame]:
+    """The rows of ``df``, written to a hidden folder inside the table at ``location`` while in use.
+
+    Rows that come from a table must be held like this while the table changes: Spark works persisted ones out again."""
+    path = _staging_path(location)
+    df.write.parquet(path)
+    try:
+        yield read_table(spark, path, df.schema)
+    finally:
+        _remove_own(spark, path)
+
+
 def _put_in_place(spark: SparkSession, content_path: str, location: str, partition_col: str, dates: Sequence[str],
                   cluster_by: Sequence[str]) -> None:
     """Give the listed partitions the staged rows; those without any end empty."""

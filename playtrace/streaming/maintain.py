@@ -1,6 +1,7 @@
 """Stream-maintained tables.
 
-Each query lands every micro-batch in a landing table first, under a
+Session properties are merged into a stored state, batch by batch.  The other
+queries land every micro-batch in a landing table first, under a
 ``batch_id`` partition written with dynamic overwrite, so a batch replayed after
 a failure replaces its own landing instead of adding to it.  The derived table
 is then recomputed only for the keys the batch touched, from all landed rows of
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtrace import schemas
 from playtrace.functions import utc_date
-from playtrace.operators.play_sessions import play_session_properties
+from playtrace.operators.session_state import merge_into_state, session_state
 from playtrace.operators.social import SOCIAL_HISTORY_START, earliest_rows, social_events
 from playtrace.operators.users import enriched_events
 from playtrace.sources.sinks import finish_replacements, overwrite_partitions, replace_groups, settled
@@ -69,21 +70,12 @@ def enrich_event_stream(stream: DataFrame, properties: DataFrame, location: str,
 
 # ---- play-session properties ------------------------------------------------------------
 
-def maintain_play_session_properties(spark: SparkSession, stream: DataFrame, table: str, landing: str,
+def maintain_play_session_properties(spark: SparkSession, stream: DataFrame, table: str, state: str,
                                      checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep session properties current: every session with rows in a batch is
-    recomputed from all its landed rows and its rows replaced by id."""
-    schema = schemas.CONFORMED_EVENTS
-
+    """Keep session properties current.  A batch is merged into the stored state of its sessions, so its cost doesn't
+    grow with the events before it, and a replayed batch changes nothing."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _land(batch.select(*schema.fieldNames()), landing, batch_id)
-        landed = _landed(spark, landing, schema)
-        touched = (spark.read.parquet(landing).filter(F.col("batch_id") == batch_id)
-                   .select("play_session_id").distinct())
-        history = _null_safe_semi(landed, touched, ["play_session_id"])
-        props = play_session_properties(history)
-        replace_groups(spark, props, props.select("id"), table, ["id"], "acquisition_date",
-                       schemas.PLAY_SESSION_PROPERTIES)
+        merge_into_state(spark, session_state(batch), state, table)
 
     return _start(stream, handle, checkpoint, available_now)
 
