@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrace import schemas
-from playtrace.operators import activity, graph, propensity, readouts, session_reports, social_reports, users
+from playtrace.operators import activity, audiences, graph, propensity, readouts, session_reports, social_reports, users
 from playtrace.plans import jobs, models
 from playtrace.plans.workspace import Warehouse
 from playtrace.sources.feeds import ALL_ACTIVITY_TABLES, PLAY_TABLES, conformed_feeds
@@ -321,3 +321,14 @@ def retention_propensity_model(spark: SparkSession, source_dir: str) -> DataFram
 def purchase_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """How well a play session's start predicts a purchase in it, on the latest sessions."""
     return propensity.purchase_propensity(Stored(spark, source_dir, "purchase_propensity_model").properties())
+
+
+def player_lifetime_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per game and monthly cohort: share of players who haven't lapsed after so many days, with bounds."""
+    return audiences.player_lifetime_curves(Stored(spark, source_dir, "player_lifetime_curves").properties())
+
+
+def campaign_audience_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pair of campaigns: socially reached users that both have, and those of only one."""
+    s = Stored(spark, source_dir, "campaign_audience_overlap")
+    return audiences.campaign_audience_overlap(s.interactions(), s.labels())

@@ -128,8 +128,9 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, location: str, part
         if in_list:
             _replace(out.filter(listed), location, partition_col, cluster_by)
         _clear_partitions(spark, location, partition_col, schema, [d for d in dates if d not in in_list])
-        if present - set(dates):
-            stored = read_stored(spark, location, schema).filter(~listed)
+        elsewhere = present - set(dates)
+        if elsewhere:
+            stored = read_stored(spark, location, schema).filter(F.col(partition_col).isin([F.lit(d) for d in elsewhere]))
             strays = _null_safe_anti(out.filter(~listed).distinct(), stored, schema.fieldNames())
             append_rows(strays, location, partition_col, schema, cluster_by)
     finally:
