@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Elements that aren't part of the main text.
-OTHER = frozenset("head nav footer aside form script style noscript template iframe object svg canvas audio video button select "
+OTHER = frozenset("head nav footer aside script style noscript template iframe object svg canvas audio video button select "
                   "textarea dialog menu".split())
 #: Elements that hold the main text if there are any.
 MAIN = frozenset(("article", "main"))
@@ -30,6 +30,9 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that may lack one, and end with their parent.
 OPEN_ENDED = frozenset("p li dt dd tr td th thead tbody tfoot option colgroup caption".split())
+#: What also ends where such an element starts.
+ENDED_BY = {"tr": frozenset(("td", "th", "tr")), "td": frozenset(("td", "th")), "th": frozenset(("td", "th")), "dt": frozenset(("dt", "dd")),
+            "dd": frozenset(("dt", "dd"))} | dict.fromkeys(("tbody", "tfoot"), frozenset("td th tr thead tbody".split()))
 #: Names, as class, id or role, of parts that aren't main text.  A template may also give them to what is around the text.
 LAYOUT = frozenset("banner breadcrumb breadcrumbs complementary contentinfo footer masthead menu modal nav navbar navigation notice notices popup "
                    "share sharing sidebar signup social toolbar widget".split())
@@ -96,7 +99,7 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         self._number += 1
-        if tag in OPEN_ENDED and self._open and self._open[-1][0] == tag:
+        while tag in OPEN_ENDED and self._open and self._open[-1][0] in ENDED_BY.get(tag, (tag,)):
             self._open.pop()
         other = self._open[-1][2] if self._open else False
         self._open.append((tag, self._number, other or self._is_other(tag, attrs)))
@@ -106,7 +109,8 @@ class _Lines(HTMLParser):
             self.main.add(self._number)
             self._holders[tag].update(x[1] for x in self._open)
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        if names and tag not in ("html", "body") and (kind := named_part(names)):
+        # A form is like a part with a name: some sites put the whole page in one.
+        if tag not in ("html", "body") and (kind := named_part(names) or (LAYOUT if tag == "form" else None)):
             self.named[self._number] = kind
 
     def handle_endtag(self, tag):

@@ -267,3 +267,18 @@ def test_empty_tables(spark, documents, pages):
         assert job(none).collect() == [], job
     assert web_archives.archive_round_trip(blank).collect() == main_text.extract_main_text(blank).collect() == []
     assert url_filter.judge_urls(blank, blank).collect() == packing.pack(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).collect() == []
+
+
+def test_page_in_a_form():
+    story = "<p>" + "A long sentence of the story goes on. " * 6 + "</p>"
+    text = " ".join(("A long sentence of the story goes on. " * 6).split())
+    around = "<form action=x><div class=menu>Home</div>{}<input><select><option>de</select></form>"
+    assert main_text.main_text(around.format(f"<article>{story}</article>")) == text
+    assert main_text.main_text(around.format(f"<div>{story * 3}</div>")) == "\n\n".join([text] * 3)
+    assert main_text.main_text(f"<article>{story}<form><label>Your mail</label></form>{story}</article>") == "\n\n".join([text] * 2)
+
+
+def test_table_rows_without_end_tags_stay_side_by_side():
+    page = main_text._Lines()
+    page.feed("<table>" + "<tr><td>one<td>two" * 500 + "</table>")
+    assert len(page.lines) == 1000 and max(len(around) for _, _, around, _ in page.lines) == 3
