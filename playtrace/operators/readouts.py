@@ -7,10 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from playtrace.operators.components import connected_components
+from playtrace.operators.players import identifier_links, identifiers_in
 from playtrace.operators.users import active_days, first_day_social, last_activity_date
 
-IDENTIFIERS = ("user_id", "global_user_id", "anonymous_user_id", "play_session_id")
-
 
 def _n(condition: Column) -> Column:
     """Number of rows meeting a condition; NULL doesn't."""
@@ -127,11 +126,8 @@ def player_identity_groups(feeds: list[DataFrame]) -> DataFrame:
 
     Play sessions link ids too, but are no ids of a player themselves.
     """
-    rows = []
-    for feed in feeds:
-        ids = [F.concat(F.lit(f"{c}:"), F.nullif(F.col(c).cast("string"), F.lit(""))) for c in IDENTIFIERS if c in feed.columns]
-        rows.append(feed.select(F.array_compact(F.array(*ids)).alias("ids")).distinct())
-    links = reduce(DataFrame.unionByName, rows).select(F.get("ids", F.lit(0)).alias("a"), F.explode("ids").alias("b")).distinct()
+    rows = reduce(DataFrame.unionByName, [feed.select(identifiers_in(feed).alias("ids")).distinct() for feed in feeds])
+    links = identifier_links(rows)
     nodes = connected_components(links).withColumn("id_kind", F.substring_index("node", ":", 1)).filter(
         F.col("id_kind") != "play_session_id")
     players = nodes.groupBy("component").agg(F.min("node").alias("player"), _n(F.col("id_kind") == "user_id").alias("user_ids"))

@@ -49,6 +49,9 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "country_mismatch_dropouts": ("social_session_instances", "social_session_creators"),
     "heavy_hitter_social_sessions": (),
     "session_channel_switches": ("play_session_properties",),
+    "peak_concurrent_sessions": ("conformed_events",),
+    "purchase_paths": ("conformed_events",),
+    "player_attribute_history": ("play_session_properties",),
 }
 
 STANDARD_FEEDS = {"floor": "2020-09-10", "third_table": "topic2_events", "third_floor": "2022-04-01",

@@ -25,6 +25,8 @@ from playtrace.sources.tables import TablePaths, read_input, read_stored
 DAILY_FIRST = dt.date(2022, 4, 15)
 DAILY_LAST = dt.date(2022, 4, 30)
 LOCAL_SINCE = dt.date(2022, 4, 10)
+# Players without events from this date on are erased as inactive.
+ACTIVE_SINCE = dt.date(2022, 4, 1)
 
 
 def date_range(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -243,6 +245,13 @@ def full_history_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.full_rebuild(spark, paths, wh)
 
 
+def inactive_player_erasure(spark: SparkSession, source_dir: str, since: dt.date = ACTIVE_SINCE) -> DataFrame:
+    """Rebuild all five tables, then erase players without any event since a date; returns the rows deleted from each."""
+    paths, wh = _setup(spark, source_dir, "inactive_player_erasure")
+    pipeline.full_rebuild(spark, paths, wh)
+    return models.erase_inactive_players(spark, paths, wh, since)
+
+
 def daily_refresh_run(spark: SparkSession, source_dir: str, run_date: dt.date = REFRESH_DATE) -> DataFrame:
     """Full build before ``run_date``, then one daily refresh; returns that run's
     metric partitions (the day before and the run date)."""

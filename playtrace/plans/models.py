@@ -11,16 +11,18 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from playtrace import schemas
 from playtrace.functions import surrogate_key
 from playtrace.operators.play_sessions import play_session_properties, user_acquisition_dates
+from playtrace.operators.players import HELD, inactive_identifiers, rows_holding
 from playtrace.operators.session_state import merge_into_state, properties_of_state, session_state, start_state
 from playtrace.operators.social import (SOCIAL_HISTORY_START, creator_candidates, attach_acquisition,
                                         social_session_creators, social_session_instances,
                                         social_session_interactions, social_session_metrics)
 from playtrace.plans.workspace import Warehouse
-from playtrace.sources.feeds import STANDARD_READINGS, DateScope, FeedReading, conformed_feeds
+from playtrace.sources.feeds import ALL_ACTIVITY_TABLES, STANDARD_READINGS, DateScope, FeedReading, conformed_feeds
 from playtrace.operators.users import user_properties
 from playtrace.sources.sinks import (append_rows, finish_replacements, new_keys_only, overwrite_partitions, replace_groups,
                                      settled, write_full)
@@ -257,3 +259,39 @@ def refresh_users_with_sessions(spark: SparkSession, paths: TablePaths, wh: Ware
     that after a stop between the two, the next attempt still knows whose properties to update."""
     finish_replacements(spark, wh.user_properties)
     refresh_user_properties(spark, wh, refresh_properties(spark, paths, wh, run_date, attempts=attempts))
+
+
+# ---- erasure -------------------------------------------------------------------------
+
+def stored_models(wh: Warehouse) -> dict[str, tuple[str, StructType, str]]:
+    """Location, schema and partition column of each of the five stored tables."""
+    return {
+        "play_session_properties": (wh.properties, schemas.PLAY_SESSION_PROPERTIES, "acquisition_date"),
+        "social_session_instances": (wh.instances, schemas.SOCIAL_SESSION_INSTANCES, "date"),
+        "social_session_creators": (wh.creators, schemas.SOCIAL_SESSION_CREATORS, "date"),
+        "social_session_interactions": (wh.interactions, schemas.SOCIAL_SESSION_INTERACTIONS, "date_interaction"),
+        "social_session_metrics": (wh.metrics, schemas.SOCIAL_SESSION_METRICS, "date_interaction"),
+    }
+
+
+def erase_inactive_players(spark: SparkSession, paths: TablePaths, wh: Warehouse, since: dt.date) -> DataFrame:
+    """Delete every stored row that holds an identifier of a player without any event dated ``since`` or later.
+
+    Returns table_name, rows_before, rows_deleted and rows_left for each of the five tables.  Only partitions with such rows are
+    rewritten, and other rows stay as they are.  A run that stops half-way is completed by the next, which counts what it
+    deletes itself.
+    """
+    # Written down first: it must not change while tables do.
+    gone = inactive_identifiers([read_input(spark, paths, t) for t in ALL_ACTIVITY_TABLES], since).checkpoint()
+    account = []
+    for name, (location, schema, partition) in stored_models(wh).items():
+        finish_replacements(spark, location)
+        held = HELD[name]
+        before = read_stored(spark, location, schema).count()
+        doomed = rows_holding(read_stored(spark, location, schema), gone, held).checkpoint()
+        deleted = doomed.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+        if deleted:
+            cluster = () if partition == "acquisition_date" or name == "social_session_creators" else INSTANCE_CLUSTER
+            replace_groups(spark, spark.createDataFrame([], schema), doomed, location, list(held), partition, schema, cluster)
+        account.append((name, before, deleted, read_stored(spark, location, schema).count()))
+    return spark.createDataFrame(account, "table_name string, rows_before bigint, rows_deleted bigint, rows_left bigint")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrace import schemas
-from playtrace.operators import activity, audiences, graph, propensity, readouts, session_reports, social_reports, users
+from playtrace.operators import (activity, ad_credit, audiences, graph, players, propensity, readouts, session_flow, session_reports,
+                                 social_reports, users)
 from playtrace.plans import jobs, models
 from playtrace.plans.workspace import Warehouse
 from playtrace.sources.feeds import ALL_ACTIVITY_TABLES, PLAY_TABLES, conformed_feeds
@@ -332,3 +333,24 @@ def campaign_audience_overlap(spark: SparkSession, source_dir: str) -> DataFrame
     """Per pair of campaigns: socially reached users that both have, and those of only one."""
     s = Stored(spark, source_dir, "campaign_audience_overlap")
     return audiences.campaign_audience_overlap(s.interactions(), s.labels())
+
+
+def ad_credit_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per game and ad: its part in the purchases of socially reached users, by what would be lost without it."""
+    s = Stored(spark, source_dir, "ad_credit_split")
+    return ad_credit.ad_credit_split(s.interactions(), s.labels(), s.properties())
+
+
+def purchase_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per game: common event paths through play sessions, and how often they lead to a purchase."""
+    return session_flow.purchase_paths(Stored(spark, source_dir, "purchase_paths").conformed())
+
+
+def peak_concurrent_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and game: the most play sessions open at once, and when."""
+    return session_flow.peak_concurrent_sessions(Stored(spark, source_dir, "peak_concurrent_sessions").conformed())
+
+
+def player_attribute_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per player and game: country, app version and channel with the times from and until which they held."""
+    return players.player_attribute_history(Stored(spark, source_dir, "player_attribute_history").properties())

@@ -20,6 +20,7 @@ EXACT = [
     "feed_quality_profile", "creator_tie_audit", "creator_acquisition_lag", "session_age_distribution",
     "social_session_reach", "top_creators", "campaign_social_summary", "viral_coefficient_by_campaign",
     "country_mismatch_dropouts", "heavy_hitter_social_sessions", "session_channel_switches",
+    "peak_concurrent_sessions", "purchase_paths", "player_attribute_history",
 ]
 
 
