@@ -8,6 +8,8 @@ writes the entries of a range.  Entries whose hashes collide are chained, told a
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from playtrace.llm.tables import GAP, stored
@@ -43,19 +45,37 @@ def split_buckets(cells: dict[int, int], capacity: int) -> list[int]:
     return owner
 
 
-def text_index(documents: DataFrame, key: Column, capacity: int) -> DataFrame:
-    """One entry per distinct text: bucket, key, chain (place among the texts of the key), text_sha256, keep_id and
-    group_size, stored in key order with each bucket in one task's files."""
-    texts = documents.select("doc_id", normalised_text(F.col("text")).alias("text"))
-    entries = stored(texts.groupBy(key.alias("key"), "text")
-                     .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-                     .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "texts")
-    cells = {r["cell"]: r["n"] for r in entries.groupBy(_cell(F.col("key")).alias("cell")).agg(
-        F.count("*").alias("n")).collect()}
-    directory = F.from_json(F.lit(str(split_buckets(cells, capacity))), "array<int>")
-    chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("text_sha256"))
-    return stored(entries.withColumn("bucket", F.element_at(directory, _cell(F.col("key")) + 1))
-                  .repartitionByRange("bucket").withColumn("chain", chain), "text-index")
+def _bucket(key: Column, directory: list[int]) -> Column:
+    return F.element_at(F.from_json(F.lit(str(directory)), "array<int>"), _cell(key) + 1)
+
+
+@dataclass(frozen=True)
+class TextIndex:
+    """Stored entries, one per distinct text, and the directory that leads to their buckets."""
+
+    #: bucket, key, chained (whether other texts have the same key), text_sha256, keep_id and group_size.
+    entries: DataFrame
+    #: Keys of several texts, as one column.
+    chained_keys: DataFrame
+    #: key, text, text_sha256, keep_id and group_size of chained entries.
+    chains: DataFrame
+    directory: list[int]
+
+
+def text_index(documents: DataFrame, key: Column, capacity: int) -> TextIndex:
+    """Index the distinct texts of some documents, each bucket in one task's files."""
+    values = ["text_sha256", "keep_id", "group_size"]
+    texts = stored(documents.select("doc_id", normalised_text(F.col("text")).alias("text")).groupBy(key.alias("key"), "text")
+                   .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+                   .withColumn("text_sha256", F.sha2("text", 256)), "texts")
+    cells = {r["cell"]: r["n"] for r in texts.groupBy(_cell(F.col("key")).alias("cell")).agg(F.count("*").alias("n")).collect()}
+    directory = split_buckets(cells, capacity)
+    chain = Window.partitionBy("bucket", "key")
+    entries = stored(texts.select(_bucket(F.col("key"), directory).alias("bucket"), "key", *values).repartitionByRange("bucket")
+                     .withColumn("chained", F.count("*").over(chain) > 1), "text-index")
+    # There are hardly any, so Spark knows from the stored table that it can broadcast them.
+    chained = stored(entries.filter("chained").select("key").distinct(), "chained-keys")
+    return TextIndex(entries, chained, texts.join(chained, "key", "left_semi").select("key", "text", *values), directory)
 
 
 def exact_copies(documents: DataFrame, capacity: int = 1_000_000, key: Column | None = None) -> DataFrame:
@@ -65,13 +85,17 @@ def exact_copies(documents: DataFrame, capacity: int = 1_000_000, key: Column |
     with an equal text), group_size, kept and text_sha256.  A NULL text counts as empty.  Rows that repeat the
     smallest doc_id all stay; a NULL doc_id never does unless all of its group are NULL.  `key` is the hash of the
     normalised column `text`; any whole number gives the same result.
+
+    A document's key leads through the directory to its bucket and there to its entry.  Only where several texts share the key
+    are the texts themselves compared.
     """
     key = F.xxhash64("text") if key is None else key
-    index = text_index(documents, key, capacity).select("key", "text_sha256", "keep_id", "group_size")
-    rows = (documents.select("doc_id", normalised_text(F.col("text")).alias("text"))
-            .select("doc_id", key.alias("key"), F.sha2("text", 256).alias("text_sha256")))
-    return rows.join(index, ["key", "text_sha256"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    index = text_index(documents, key, capacity)
+    rows = documents.select("doc_id", normalised_text(F.col("text")).alias("text")).withColumn("key", key)
+    alone = rows.select("doc_id", "key", _bucket(F.col("key"), index.directory).alias("bucket")).join(index.entries.filter("NOT chained"), ["bucket", "key"])
+    compared = rows.join(index.chained_keys, "key", "left_semi").join(index.chains, ["key", "text"])
+    columns = ["doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"]
+    return alone.select(*columns).unionByName(compared.select(*columns))
 
 
 def without_copies(documents: DataFrame) -> DataFrame:

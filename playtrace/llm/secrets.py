@@ -39,24 +39,76 @@ CLASSES = (CharacterClass(r"^[0-9a-f]+$|^[0-9A-F]+$", 2.9),
 ALLOWED = (r"^[0-9+/_=-]+$", r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"(?i)example|placeholder|xxxx")
 
 
+SPAN = "struct<start:int,rank:int,end:int,kind:string>"
+#: Results are appended in blocks of this many steps, since each append copies what is there.
+BLOCK = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is worked out only once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _collect(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Go through an array with a state; `step` gives the next state and the spans found.  Returns the last state as `state` and
+    all spans as `spans`."""
+    none = F.array().cast(f"array<{SPAN}>")
+
+    def one(x: Column, item: Column) -> Column:
+        state, found = step(x["state"], item)
+        return F.struct(state.alias("state"), F.concat(x["spans"], found).alias("spans"))
+
+    def block(items: Column, x: Column, i: Column) -> Column:
+        done = F.aggregate(F.slice(items, i * BLOCK + 1, BLOCK), F.struct(x["state"].alias("state"), none.alias("spans")), one)
+        return _with(done, lambda d: F.struct(d["state"].alias("state"), F.concat(x["spans"], F.array(d["spans"])).alias("spans")))
+
+    def over(items: Column) -> Column:
+        blocks = F.sequence(F.lit(0), (F.size(items) / BLOCK).cast("int"))
+        first = F.struct(start.alias("state"), F.array().cast(f"array<array<{SPAN}>>").alias("spans"))
+        return F.aggregate(blocks, first, lambda x, i: block(items, x, i),
+                           lambda x: F.struct(x["state"].alias("state"), F.flatten(x["spans"]).alias("spans")))
+
+    return _with(items, over)
+
+
 def _matches(text: Column, pattern: str, kind: str, rank: int, fits: Callable[[Column], Column] | None = None) -> Column:
     """Leftmost non-overlapping matches as an array of (start, rank, end, kind), in code points.
 
     The text between matches and the matches themselves alternate, so their lengths add up to the positions.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        start = at + F.length(x["gap"])
         end = start + F.coalesce(F.length(x["match"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
         good = x["match"].isNotNull() & (F.lit(True) if fits is None else fits(x["match"]))
-        return F.struct(end.alias("at"), F.when(good, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        return end, F.when(good, F.array(span)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+    return F.when(text.rlike(pattern), _collect(pairs, F.lit(0), step)["spans"]).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def _apart(more: Column, spans: Column) -> Column:
+    """Those of `more` that overlap none of `spans`, in one pass over both by start.  `more` must not overlap each other.
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda s: s["spans"])).otherwise(none)
+    A span waits until the next one of `more`, since only those of `spans` that start before it can still overlap it.
+    """
+    def marked(x: Column, new: bool) -> Column:
+        return F.transform(x, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rank", "end", "kind")], F.lit(new).alias("new")))
+
+    def step(state: Column, x: Column) -> tuple[Column, Column]:
+        waiting, reach = state["waiting"], state["reach"]
+        span = F.struct(*[x[c].alias(c) for c in ("start", "rank", "end", "kind")])
+        next_waiting = F.when(x["new"], F.when(reach <= x["start"], span)).otherwise(F.when(waiting["end"] <= x["start"], waiting))
+        next_reach = F.when(x["new"], reach).otherwise(F.greatest(reach, x["end"]))
+        found = F.when(x["new"] & waiting.isNotNull(), F.array(waiting)).otherwise(F.array().cast(f"array<{SPAN}>"))
+        return F.struct(next_reach.alias("reach"), next_waiting.alias("waiting")), found
+
+    start = F.struct(F.lit(0).alias("reach"), F.lit(None).cast(SPAN).alias("waiting"))
+    passed = _collect(F.array_sort(F.concat(marked(spans, False), marked(more, True))), start, step)
+    whole = _with(passed, lambda x: F.concat(x["spans"], F.array_compact(F.array(x["state"]["waiting"]))))
+    return F.when(F.size(more) > 0, whole).otherwise(more)
 
 
 def window_entropy(string: Column, size: int = WINDOW) -> Column:
@@ -79,7 +131,7 @@ def window_entropy(string: Column, size: int = WINDOW) -> Column:
         first = F.struct(F.lit(0.0).alias("sum"), F.lit(None).cast("double").alias("best"))
         return F.aggregate(F.sequence(F.lit(1), F.size(chars)), first, step, lambda s: s["best"])
 
-    return F.when(F.length(string) >= size, F.element_at(F.transform(F.array(F.split(string, "")), over), 1))
+    return F.when(F.length(string) >= size, _with(F.split(string, ""), over))
 
 
 def looks_random(string: Column) -> Column:
@@ -105,14 +157,11 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         _matches(text, r"AKIA[A-Z0-9]{16,}", "access", 1),
         _matches(text, r"[0-9a-f]{24,}", "hex", 2)))
 
-    def with_new(spans: str, more: str) -> Column:
-        return F.concat(spans, F.filter(more, lambda r: ~F.exists(spans, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))))
-
     return (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
             .select("doc_id", known.alias("known"), _matches(text, CANDIDATE, "random", 3, looks_random).alias("random"),
                     _matches(text, PART, "random", 3, looks_random).alias("parts"))
-            .select("doc_id", "known", "parts", with_new("known", "random").alias("spans"))
-            .select("doc_id", "known", F.array_sort(with_new("spans", "parts")).alias("spans")))
+            .select("doc_id", "known", "parts", F.array_sort(F.concat("known", _apart(F.col("random"), F.col("known")))).alias("spans"))
+            .select("doc_id", "known", F.array_sort(F.concat("spans", _apart(F.col("parts"), F.col("spans")))).alias("spans")))
 
 
 def spans_text(spans: Column) -> Column:

@@ -92,11 +92,11 @@ def judge_urls(pages: DataFrame, unwanted: DataFrame, rules: tuple[Rule, ...] =
     possible = F.lit(True)
     for i in range(WORDS):
         possible = possible & (F.col(f"w{i}").bitwiseAND(_bit(F.col("key"), i)) != 0)
-    # URLs that can't be listed get keys of their own, so that they don't meet in one task.
-    alone = F.concat(F.lit(" "), F.coalesce(F.col("page_id").cast("string"), F.lit("")))
-    passed = (keyed.withColumn("block", _block(F.col("key"), blocks)).join(bloom_filter(listed, blocks), "block", "left")
-              .select("page_id", "host", "path", F.when(possible, F.col("key")).otherwise(alone).alias("key")))
-    judged = passed.join(listed, F.col("key") == F.col("listed"), "left").withColumn(
+    passed = keyed.withColumn("block", _block(F.col("key"), blocks)).join(bloom_filter(listed, blocks), "block", "left").select(
+        "page_id", "host", "path", "key", F.coalesce(possible, F.lit(False)).alias("possible"))
+    # Only possible hits go into the exact join.
+    hits = passed.filter("possible").join(listed, F.col("key") == F.col("listed"), "left")
+    judged = hits.unionByName(passed.filter("NOT possible").withColumn("listed", F.lit(None).cast("string"))).withColumn(
         "_rule", longest_rule(F.col("host"), F.col("path"), rules))
     found = F.col("listed").isNotNull()
     return judged.select("page_id", "host", "path", F.col("_rule.rule").alias("rule"), found.alias("listed"),

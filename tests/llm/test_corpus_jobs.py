@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -204,6 +205,36 @@ def test_secrets(spark):
     assert got == ["", "assign:2:17", "", "access:0:20", "hex:0:24", "random:0:22", "", "", ""]
 
 
+def _plain_spans(text):
+    """Known secrets by Python's own regular expressions."""
+    kinds = [("assign", re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)),
+             ("access", re.compile("AKIA[A-Z0-9]+")), ("hex", re.compile("[0-9a-f]+"))]
+    found = [(m.start(), rank, m.end(), kind) for rank, (kind, form) in enumerate(kinds) for m in form.finditer(text)
+             if (len(m[2]) >= 6 if kind == "assign" else len(m[0]) >= (20 if kind == "access" else 24))]
+    return sorted(found)
+
+
+def test_known_secrets_match_plain_search(spark):
+    # Random pieces of made-up credentials, so that kinds meet and overlap.
+    dice = random.Random(8)
+    pieces = ["token", "Password", "api_key", "apikey", " ", "=", ": ", '"', "'", "AKIA", "Q7", "f0a1" * 3, "0123456789abcdef", "é\U0001f600", "\n", "Zk3-", "x."]
+    texts = ["".join(dice.choices(pieces, k=dice.randint(1, 60))) for _ in range(600)]
+    for r in secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        assert [tuple(s) for s in r.known] == _plain_spans(texts[r.doc_id])
+        assert set(r.known) <= set(r.spans) and r.spans == sorted(r.spans)
+        new = [s for s in r.spans if s.kind == "random"]
+        assert not any(a.start < b.end and b.start < a.end for a in new for b in r.spans if a is not b)
+
+
+def test_a_text_of_very_many_secrets(spark):
+    # Made-up keys and assignments.
+    text = " ".join(f"n{i} token=abc{i:06} Xk9vQ2mZ7rT4bL8wN1c{i:05}" for i in range(30_000))
+    started = time.monotonic()
+    (row,) = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert len(row.known) == 30_000 and len(row.spans) == 60_000 and row.spans[0].start == 3 and row.spans[-1].end == len(text)
+    assert time.monotonic() - started < 60
+
+
 def test_secrets_of_lower_case_letters_and_digits(spark):
     # Made-up keys.
     pick = random.Random(3)
