@@ -57,25 +57,24 @@ class TextIndex:
     entries: DataFrame
     #: Keys of several texts, as one column.
     chained_keys: DataFrame
-    #: key, text, text_sha256, keep_id and group_size of chained entries.
-    chains: DataFrame
     directory: list[int]
 
 
-def text_index(documents: DataFrame, key: Column, capacity: int) -> TextIndex:
-    """Index the distinct texts of some documents, each bucket in one task's files."""
-    values = ["text_sha256", "keep_id", "group_size"]
-    texts = stored(documents.select("doc_id", normalised_text(F.col("text")).alias("text")).groupBy(key.alias("key"), "text")
-                   .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-                   .withColumn("text_sha256", F.sha2("text", 256)), "texts")
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("key", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")).withColumn(
+        "text_sha256", F.sha2("text", 256))
+
+
+def text_index(rows: DataFrame, capacity: int) -> TextIndex:
+    """Index the distinct texts of rows with doc_id, text and key, each bucket in one task's files."""
+    texts = stored(_distinct_texts(rows).drop("text"), "texts")
     cells = {r["cell"]: r["n"] for r in texts.groupBy(_cell(F.col("key")).alias("cell")).agg(F.count("*").alias("n")).collect()}
     directory = split_buckets(cells, capacity)
     chain = Window.partitionBy("bucket", "key")
-    entries = stored(texts.select(_bucket(F.col("key"), directory).alias("bucket"), "key", *values).repartitionByRange("bucket")
+    entries = stored(texts.withColumn("bucket", _bucket(F.col("key"), directory)).repartitionByRange("bucket")
                      .withColumn("chained", F.count("*").over(chain) > 1), "text-index")
     # There are hardly any, so Spark knows from the stored table that it can broadcast them.
-    chained = stored(entries.filter("chained").select("key").distinct(), "chained-keys")
-    return TextIndex(entries, chained, texts.join(chained, "key", "left_semi").select("key", "text", *values), directory)
+    return TextIndex(entries, stored(entries.filter("chained").select("key").distinct(), "chained-keys"), directory)
 
 
 def exact_copies(documents: DataFrame, capacity: int = 1_000_000, key: Column | None = None) -> DataFrame:
@@ -90,10 +89,11 @@ def exact_copies(documents: DataFrame, capacity: int = 1_000_000, key: Column |
     are the texts themselves compared.
     """
     key = F.xxhash64("text") if key is None else key
-    index = text_index(documents, key, capacity)
     rows = documents.select("doc_id", normalised_text(F.col("text")).alias("text")).withColumn("key", key)
+    index = text_index(rows, capacity)
     alone = rows.select("doc_id", "key", _bucket(F.col("key"), index.directory).alias("bucket")).join(index.entries.filter("NOT chained"), ["bucket", "key"])
-    compared = rows.join(index.chained_keys, "key", "left_semi").join(index.chains, ["key", "text"])
+    chained = rows.join(index.chained_keys, "key", "left_semi")
+    compared = chained.select("doc_id", "key", "text").join(_distinct_texts(chained), ["key", "text"])
     columns = ["doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"]
     return alone.select(*columns).unionByName(compared.select(*columns))
 
