@@ -130,26 +130,35 @@ def influence_rank(interactions: DataFrame, damping: float = 0.85, tolerance: fl
     game to sum to the node count; ``direct_participants`` is the out-degree.
     Rounds go on until no score changes by more than ``tolerance``.
     """
-    edges = _cut(referral_edges(interactions))
-    nodes = _cut(referral_nodes(interactions))
-    n_game = nodes.groupBy("game").agg(F.count("*").alias("_n"))
-    indeg = edges.groupBy("game", F.col("dst").alias("user_id")).agg(F.count("*").alias("_in"))
-    rank = _cut(nodes.withColumn("score", F.lit(1.0)))
+    spark = interactions.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Numbers stand for players, whose names would be most of what each round moves.
+    nodes = _cut(referral_nodes(interactions)).withColumn("id", F.monotonically_increasing_id())
+    named = _cut(referral_edges(interactions)
+                 .join(nodes.select("game", F.col("user_id").alias("src"), F.col("id").alias("src_id")), ["game", "src"])
+                 .join(nodes.select("game", F.col("user_id").alias("dst"), F.col("id").alias("dst_id")), ["game", "dst"])
+                 .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")))
+    brought_by = named.groupBy("dst").agg((1 / F.count("*")).alias("weight"))
+    makers = named.groupBy(F.col("src").alias("id")).agg(F.count("*").cast("bigint").alias("direct_participants"))
+    edges = _cut(named.join(brought_by, "dst").join(makers.select(F.col("id").alias("dst"), F.lit(True).alias("inner")), "dst", "left"))
+    # Players who brought nobody in have the same score in every round after the first, so rounds are for the others.
+    plain = edges.filter("inner IS NULL").groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("plain"))
+    inner = _cut(edges.filter("inner").select("src", "dst", "weight").repartition(parts, "dst"))
+    rank = _cut(makers.join(plain, "id", "left").select(
+        "id", "direct_participants", F.coalesce("plain", F.lit(0.0)).alias("plain"), F.lit(1.0).alias("score")).repartition(parts, "id"))
+    plain_score = 1.0
     while True:
-        share = (rank.join(indeg, ["game", "user_id"]).select(
-            "game", F.col("user_id").alias("dst"), (F.col("score") / F.col("_in")).alias("_s")))
-        inflow = (edges.join(share, ["game", "dst"]).groupBy("game", F.col("src").alias("user_id"))
-                  .agg(F.sum("_s").alias("_inflow")))
-        score = F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("_inflow", F.lit(0.0))
-        new = _cut(rank.withColumnRenamed("score", "_old").join(inflow, ["game", "user_id"], "left").select(
-            "game", "user_id", score.alias("score"), (F.abs(score - F.col("_old")) > tolerance).alias("_moved")))
+        inflow = (inner.join(rank.select(F.col("id").alias("dst"), "score"), "dst").groupBy(F.col("src").alias("id"))
+                  .agg(F.sum(F.col("weight") * F.col("score")).alias("_inflow")))
+        score = F.lit(1.0 - damping) + F.lit(damping) * (F.coalesce("_inflow", F.lit(0.0)) + F.col("plain") * F.lit(plain_score))
+        new = _cut(rank.withColumnRenamed("score", "_old").join(inflow, "id", "left").select(
+            "id", "direct_participants", "plain", score.alias("score"), (F.abs(score - F.col("_old")) > tolerance).alias("_moved")))
         rank = new.drop("_moved")
-        if new.filter("_moved").isEmpty():
+        if plain_score != 1.0 and new.filter("_moved").isEmpty():
             break
-    total = rank.groupBy("game").agg(F.sum("score").alias("_tot"))
-    direct = edges.groupBy("game", F.col("src").alias("user_id")).agg(
-        F.count("*").cast("bigint").alias("direct_participants"))
-    out = (rank.join(total, "game").join(n_game, "game").join(direct, ["game", "user_id"], "inner")
-           .select("game", F.col("user_id").alias("session_creator"), "direct_participants",
-                   (F.col("score") * F.col("_n") / F.col("_tot")).alias("influence_score")))
-    return out
+        plain_score = 1.0 - damping
+    scored = nodes.join(rank, "id", "left")
+    total = scored.groupBy("game").agg(F.count("*").alias("_n"), F.sum(F.coalesce("score", F.lit(plain_score))).alias("_tot"))
+    return scored.filter("score IS NOT NULL").join(total, "game").select(
+        "game", F.col("user_id").alias("session_creator"), "direct_participants",
+        (F.col("score") * F.col("_n") / F.col("_tot")).alias("influence_score"))

@@ -8,6 +8,7 @@ from collections import defaultdict, deque
 
 import pytest
 
+from playtrace.operators import graph
 from playtrace.operators.statements import chained_sql
 from playtrace.plans import reports
 from tests.frames import assert_same_rows
@@ -194,3 +195,13 @@ def test_influence_rank_matches_power_iteration(spark, sf001, duck001):
     assert set(got) == set(expected)
     for k, (n, s) in expected.items():
         assert got[k][0] == n and abs(got[k][1] - s) < 1e-9 * max(1.0, s)
+
+
+def test_rounds_of_influence_rank_move_numbers_only(spark, monkeypatch):
+    kept, cut = [], graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: kept.append(df) or cut(df))
+    rows = [("g", "b", "a"), ("g", "c", "b"), ("g", "d", "b"), ("g", "a", "c")]
+    graph.influence_rank(spark.createDataFrame(rows, "game string, user_id string, session_creator string"))
+    with_names = [df for df in kept if "string" in dict(df.dtypes).values()]
+    assert len(kept) > 5 and len(with_names) == 1
+
