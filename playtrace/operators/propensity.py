@@ -63,7 +63,7 @@ def propensity_report(rows: DataFrame, when: str, known: str, categories: Sequen
     rows).  Without both labels to learn from there are no rows.
     """
     # Empty text counts as NULL, since Spark's encoders take no empty names.
-    rows = rows.select(*(F.nullif(c, F.lit("")).alias(c) for c in categories), *(F.col(c).cast("double").alias(c) for c in numbers), F.col("label").cast("double").alias("label"), when, known)
+    rows = rows.select(*(F.nullif(c, F.lit("")).alias(c) for c in categories), *(F.col(c).cast("double").alias(c) for c in numbers), F.col("label").cast("double").alias("label"), when, known).checkpoint()
     parts = time_parts(rows, when, known)
     if parts is None or not all(map(_can_learn, parts)):
         return rows.sparkSession.createDataFrame([], REPORT)

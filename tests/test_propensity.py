@@ -15,6 +15,24 @@ def _date(i):
     return DAY + dt.timedelta(days=i)
 
 
+def _counted(frame):
+    """The frame, and a counter of the rows that were taken from it."""
+    taken = frame.sparkSession.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            taken.add(batch.num_rows)
+            yield batch
+    return frame.mapInArrow(passed, frame.schema), taken
+
+
+def test_report_works_its_rows_out_once(spark):
+    rows = spark.createDataFrame([(i % 3 % 2, i % 7, _date(i // 10)) for i in range(600)], "label int, n int, day date")
+    counted, taken = _counted(rows)
+    assert propensity.propensity_report(counted, "day", "day", [], ["n"]).agg({"n": "sum"}).first()[0] > 100
+    assert taken.value == 600
+
+
 def test_report_finds_the_cause_and_is_calibrated(spark):
     dice = random.Random(3)
     rows = []
