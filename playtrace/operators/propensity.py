@@ -156,27 +156,26 @@ def identified_creators(feed: DataFrame, receipts: DataFrame) -> DataFrame:
     """The most likely creator of every social session, learned from the sessions that have creation receipts.
 
     Returns game, social_session_id, creator, probability (among the participants), earliest (who touched it first), receipt (whom the
-    receipts name, or NULL) and unseen (whether the session began after those the model was fitted on).  Without receipts to
-    learn from there are no rows.
+    receipts name, or NULL), unseen (whether the session began after those the model was fitted on) and people (how many took
+    part).  Without receipts to learn from there are no rows.
     """
-    people = participants(feed).join(named_creators(receipts), SESSION, "left")
+    people = participants(feed).join(named_creators(receipts), SESSION, "left").checkpoint()
     labelled = people.filter(F.col("creator").isNotNull()).withColumn("label", (F.col("user_id") == F.col("creator")).cast("double"))
     border = labelled.select(F.percentile(F.unix_date("started"), F.lit(CALIBRATE_FROM)).alias("q")).first().q
     if border is None or not _can_learn(early := labelled.filter(F.col("started") < (later := F.date_from_unix_date(F.lit(int(border)))))):
         return feed.sparkSession.createDataFrame([], "game string, social_session_id string, creator string, probability double, "
-                                                     "earliest string, receipt string, unseen boolean")
+                                                     "earliest string, receipt string, unseen boolean, people bigint")
     scored = fitted(early, [], CREATOR_SIGNS)(people)
     return scored.groupBy(*SESSION).agg(
         _likeliest("score").alias("found"), (F.max("score") / F.sum("score")).alias("probability"),
         F.min(F.struct("delay", "user_id"))["user_id"].alias("earliest"), F.max("creator").alias("receipt"),
-        F.max(F.col("started") >= later).alias("unseen")).withColumnRenamed("found", "creator")
+        F.max(F.col("started") >= later).alias("unseen"), F.count("*").alias("people")).withColumnRenamed("found", "creator")
 
 
 def creator_identification(feed: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per game, how often the learned creator and the earliest participant are the one that receipts name, over sessions with
     several participants that began after those learned from."""
-    several = participants(feed).groupBy(*SESSION).agg(F.count("*").alias("people")).filter("people > 1")
-    judged = identified_creators(feed, receipts).filter("unseen AND receipt IS NOT NULL").join(several, SESSION, "left_semi")
+    judged = identified_creators(feed, receipts).filter("unseen AND receipt IS NOT NULL AND people > 1")
     return judged.groupBy("game").agg(
         F.count("*").alias("sessions"), F.avg((F.col("creator") == F.col("receipt")).cast("int")).alias("model_accuracy"),
         F.avg((F.col("earliest") == F.col("receipt")).cast("int")).alias("earliest_accuracy"))

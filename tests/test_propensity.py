@@ -76,7 +76,9 @@ def test_creator_who_takes_part_most_beats_the_earliest_passer_by(spark):
 
     feed = rows(schemas.SOCIAL_FEED, [dict(game="g", event="context_change", social_session_id=s, user_id=u, time=t, date=t.date()) for s, u, t in feed])
     receipts = rows(schemas.CREATION_RECEIPTS, [dict(game="g", social_session_id=s, user_id=u) for s, u in receipts])
-    (got,) = propensity.creator_identification(feed, receipts).collect()
+    counted, taken = _counted(feed)
+    (got,) = propensity.creator_identification(counted, receipts).collect()
+    assert taken.value <= 2 * feed.count()
     assert 110 <= got.sessions <= 130 and got.model_accuracy > 0.97 and got.earliest_accuracy < 0.8
     found = {r.social_session_id: r for r in propensity.identified_creators(feed, receipts).collect()}
     assert len(found) == 300 and found["s2"].receipt is None and 0 < found["s2"].probability <= 1
