@@ -2,7 +2,7 @@
 
 Files are split at the line that starts every record.  Payloads may have that line too, so each piece is only a candidate.
 Tasks give the offset of every candidate and of the record after it, by its length.  Following these from the start of a
-file reaches the true records and none inside a payload; pointers that double their reach each round do so in few rounds.
+file reaches the true records and none inside a payload.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from playtrace.llm.tables import new_folder, stored
 
 START = "WARC/1.0\r\n"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Most records in one file, whose places are gone through by one task.
+RECORDS_PER_FILE = 50_000
 PIECES = "path string, block long, at long, size long, next long, whole boolean, head string, payload_bytes long, payload_digest string"
 
 
@@ -57,7 +59,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
         field("WARC-Profile", F.when(again, REVISIT)), field("WARC-Refers-To", F.when(again, uri("first"))),
         field("Content-Type", F.lit("application/http; msgtype=response")), field("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"), block)
-    rows.join(copied, "digest", "left").select(record.alias("value")).write.option("lineSep", "\r\n\r\n").text(path)
+    (rows.join(copied, "digest", "left").select(record.alias("value"))
+     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -94,18 +97,27 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [(n, {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_()}[c.split()[1]]) for n, c in zip(names, PIECES.split(", "))]))
 
 
+def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The true records among rows in order of file and start: the first of each file, and whatever a true one ends before."""
+    path, due = None, 0
+    for batch in batches:
+        true = []
+        for i, (file, start, after) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("path", "start", "next")))):
+            if file != path:
+                path, due = file, 0
+            if start == due:
+                true.append(i)
+                due = after
+        yield batch.select(["path", "start"]).take(pa.array(true, pa.int64()))
+
+
 def reachable(records: DataFrame) -> DataFrame:
-    """The records (path, start, next) that a chain of `next` from offset 0 of their file reaches, as path and start."""
-    nodes = records.select("path", "start", F.col("next").alias("jump"), (F.col("start") == 0).alias("reached")).checkpoint()
-    while True:
-        # A reached record marks the one its pointer leads to; then every pointer takes the pointer it leads to.
-        marked = nodes.filter("reached").select("path", F.col("jump").alias("start"), F.lit(True).alias("marked"))
-        ahead = nodes.select("path", F.col("start").alias("jump"), F.col("jump").alias("further"))
-        nodes = (nodes.join(marked.distinct(), ["path", "start"], "left").join(ahead, ["path", "jump"], "left")
-                 .select("path", "start", F.col("further").alias("jump"), (F.col("reached") | F.col("marked").isNotNull()).alias("reached"))
-                 .checkpoint())
-        if nodes.filter("reached AND jump IS NOT NULL").isEmpty():
-            return nodes.filter("reached").select("path", "start")
+    """The records (path, start, next) that a chain of `next` from offset 0 of their file reaches, as path and start.
+
+    A task goes through a file's records once, in order, and remembers no more than where the next one is due.
+    """
+    return records.select("path", "start", "next").repartition("path").sortWithinPartitions("path", "start").mapInArrow(
+        _follow, "path string, start long")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -265,6 +265,19 @@ def test_archives_keep_payloads_that_look_like_records(pages):
     assert {i: r.refers_to for i, r in got.items() if r.record_type == "revisit"} == {2: 1, 4: 3}
 
 
+def test_records_of_an_archive_are_found_in_one_pass(spark):
+    # The record at 0 has something like a record at 10 inside, which points past the true one at 50.
+    rows = [("a", 0, 50), ("a", 10, 60), ("a", 50, 90), ("a", 60, 95), ("b", 0, 10), ("b", 10, 20), ("c", 5, 10), ("c", 10, 20)]
+    records = spark.createDataFrame(rows, "path string, start long, next long")
+    spark.sparkContext.setJobGroup("records of an archive", "")
+    try:
+        found = web_archives.reachable(records)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("records of an archive")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(map(tuple, found.collect())) == [("a", 0), ("a", 50), ("b", 0), ("b", 10)]
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body><header><a href=/>Home</a></header><div class="cookie-notice">A long notice on the cookies
         that this site keeps.</div>%s<h1>A  title</h1><p>First &amp; long paragraph, with <b>bold</b><br>words.<p>Ok.%s<div class=sidebar>More links</div>
