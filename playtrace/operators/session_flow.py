@@ -43,32 +43,40 @@ def peak_concurrent_sessions(conformed: DataFrame) -> DataFrame:
         F.timestamp_micros("peak.at").alias("peak_time"))
 
 
+def _continued(followed: DataFrame) -> DataFrame:
+    """Each path with each event name that comes later in its session, at the first time it does."""
+    names, times = F.col("events.event"), F.col("events.time")
+    firsts = F.transform(F.array_distinct(names), lambda name: F.struct(
+        name.alias("event"), F.get(times, (F.array_position(names, name) - 1).cast("int")).alias("time")))
+    return followed.withColumn("next", F.explode(firsts)).select(
+        "game", "buys", F.array_append("path", F.col("next.event")).alias("path"),
+        F.filter("events", lambda e: e["time"] > F.col("next.time")).alias("events"))
+
+
 def purchase_paths(conformed: DataFrame, longest: int = PATH_LENGTH, common: int = COMMON) -> DataFrame:
     """Common event paths through each game's play sessions, and how often sessions that follow them go on to a purchase.
 
     A session follows a path if it has events of these names in this order at rising times, before its first purchase if it has one.
 
-    Paths grow by one event at a time, and only common ones grow: no path is more common than its start.  For each session and
-    path only the earliest time at which the path is complete is kept; any later event can continue it.
+    Paths grow by one event at a time, and only common ones grow: no path is more common than its start.  A session's events are
+    brought together once, in order of time.  Its paths are then found row by row and only counted, so no task holds those of many
+    sessions.
     """
-    sessions = _sessions(conformed, first_time_of([PURCHASE_EVENT]).alias("bought")).checkpoint()
+    event = F.when(F.col("event").isNotNull() & F.col("time").isNotNull(), F.struct("time", "event"))
+    bought = F.col("bought")
+    sessions = _sessions(conformed, first_time_of([PURCHASE_EVENT]).alias("bought"), F.sort_array(F.collect_set(event)).alias("events")).select(
+        "game", bought.isNotNull().alias("buys"), F.filter("events", lambda e: bought.isNull() | (e["time"] < bought)).alias("events")).checkpoint()
     totals = sessions.groupBy("game").agg(F.count("*").alias("of"))
-    events = conformed.select("play_session_id", "event", "time").filter("event IS NOT NULL AND time IS NOT NULL").distinct()
-    counted = events.join(sessions, "play_session_id").filter("bought IS NULL OR time < bought").select(
-        "play_session_id", "game", F.col("bought").isNotNull().alias("buys"), "event", "time").checkpoint()
-    steps = counted.select("play_session_id", "event", "time")
-    followed = counted.groupBy("play_session_id", "game", "buys", F.array("event").alias("path")).agg(F.min("time").alias("done"))
+    followed = sessions.withColumn("path", F.array().cast("array<string>"))
     found = []
-    for length in range(1, longest + 1):
-        followed = followed.checkpoint()
+    for _ in range(longest):
+        followed = _continued(followed)
         counts = followed.groupBy("game", "path").agg(F.count("*").alias("sessions"), F.count_if("buys").alias("purchasing_sessions"))
         frequent = join_null_safe(counts, totals, ["game"]).filter(100 * F.col("sessions") >= common * F.col("of")).select(
-            "game", "path", "sessions", "purchasing_sessions", (F.col("sessions") / F.col("of")).alias("support"))
+            "game", "path", "sessions", "purchasing_sessions", (F.col("sessions") / F.col("of")).alias("support")).checkpoint()
         found.append(frequent)
-        if length < longest:
-            growing = join_null_safe(followed, frequent.select("game", "path"), ["game", "path"], "left_semi")
-            followed = growing.join(steps, "play_session_id").filter("time > done").groupBy(
-                "play_session_id", "game", "buys", F.array_append("path", F.col("event")).alias("path")).agg(F.min("time").alias("done"))
+        # Common paths are few however many sessions there are, so every task can have them all.
+        followed = join_null_safe(followed, F.broadcast(frequent.select("game", "path")), ["game", "path"], "left_semi")
     paths = found[0]
     for more in found[1:]:
         paths = paths.unionByName(more)

@@ -98,6 +98,16 @@ def test_purchase_paths_by_hand(spark):
     assert got == {"a": (2, 1), "b": (2, 1), "a > b": (1, 1), "a > a": (1, 0), "b > a": (1, 0)}
 
 
+def test_paths_of_sessions_are_only_counted(spark, monkeypatch):
+    events = [dict(play_session_id=f"s{i}", game="g", event=e, time=NOON + dt.timedelta(seconds=t)) for i in range(60) for t, e in enumerate("abcdef")]
+    kept, kind = [], type(spark.range(1))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, *a, **kw: kept.append(checkpoint(df, *a, **kw)) or kept[-1])
+    assert purchase_paths(_rows(spark, schemas.CONFORMED_EVENTS, events)).count() == 6 + 15 + 20
+    # A row for each session or common path, never for each path of each session.
+    assert max(df.count() for df in kept) == 60
+
+
 def test_erasure_of_inactive_players(spark, tmp_path):
     late = dt.date(2022, 4, 2)
     feeds = {t: [] for t in ("topic1_events", "topic2_events", "topic3_events", "topic4_events", "topic5_events", "social_feed")}
