@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from playtrace import schemas
 from playtrace.operators.play_sessions import (ENTRY_EVENTS, NOTIFICATION_EVENT, PLAY_EVENT, PURCHASE_EVENT, lifecycle_events)
 from playtrace.functions import event_flag, first_time_of
-from playtrace.sources.sinks import replace_groups, staged, write_full
+from playtrace.sources.sinks import staged, upsert_by_key, write_full
 from playtrace.sources.tables import read_stored
 
 #: Properties taken from a session's earliest event, and from the earliest one that has them, by column of the events.
@@ -75,14 +75,19 @@ def start_state(state: DataFrame, location: str) -> DataFrame:
 def merge_into_state(spark: SparkSession, new: DataFrame, location: str, table: str) -> None:
     """Merge new states into the stored one, and revise the properties of the sessions they belong to.
 
-    Reads the stored state, but no earlier events.  If it stops half-way, running it again puts both tables right.
+    Reads the stored state, but no earlier events, and only from partitions that hold such a session.  If it stops half-way, running
+    it again puts both tables right.
     """
     dated = new.withColumn(SINCE, F.col("acquisition_date")["value"])
-    known = read_stored(spark, location, dated.schema).drop(SINCE)
-    sessions = new.select(F.col("play_session_id").alias("touched")).distinct()
-    touched = known.join(sessions, F.col("play_session_id").eqNullSafe(F.col("touched")), "left_semi")
-    merged = merged_state(touched, new).withColumn(SINCE, F.col("acquisition_date")["value"])
-    with staged(spark, merged, location) as rows:
-        properties = properties_of_state(rows)
-        replace_groups(spark, rows, rows.select("id"), location, ["id"], SINCE, dated.schema)
-        replace_groups(spark, properties, rows.select("id"), table, ["id"], "acquisition_date", schemas.PLAY_SESSION_PROPERTIES)
+    known = read_stored(spark, location, dated.schema)
+    # Hashes are small, so they can go to the stored rows.  A session found by a hash of another one is written again as it is.
+    hashed = F.xxhash64("play_session_id")
+    with staged(spark, new.select(hashed.alias("session")).distinct(), location) as sessions:
+        here = hashed == F.col("session")
+        dates = [r[0] for r in known.select(SINCE, "play_session_id").join(sessions, here, "left_semi").select(SINCE).distinct().collect()]
+        touched = known.filter(F.col(SINCE).isin([F.lit(d) for d in dates])).drop(SINCE).join(sessions, here, "left_semi")
+        merged = merged_state(touched, new).withColumn(SINCE, F.col("acquisition_date")["value"])
+        with staged(spark, merged, location) as rows:
+            upsert_by_key(spark, properties_of_state(rows), table, ["id"], "acquisition_date", schemas.PLAY_SESSION_PROPERTIES)
+            # Older rows of these sessions stay: merging them again changes nothing.
+            rows.sortWithinPartitions(SINCE).write.partitionBy(SINCE).mode("append").parquet(location)

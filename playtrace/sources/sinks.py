@@ -85,7 +85,8 @@ def append_rows(df: DataFrame, location: str, partition_col: str, schema: T.Stru
 
 
 def _replace(df: DataFrame, location: str, partition_col: str, cluster_by: Sequence[str]) -> None:
-    (hash_layout(df, partition_col, cluster_by).write.partitionBy(partition_col).mode("overwrite")
+    """Replace the partitions that ``df`` has rows for.  Its rows must be laid out for a write; they are only sorted here."""
+    (df.sortWithinPartitions(partition_col, *cluster_by).write.partitionBy(partition_col).mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").parquet(location))
 
 
@@ -126,7 +127,7 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, location: str, part
         present = _dates(out, partition_col)
         in_list = present & set(dates)
         if in_list:
-            _replace(out.filter(listed), location, partition_col, cluster_by)
+            _replace(hash_layout(out.filter(listed), partition_col, cluster_by), location, partition_col, cluster_by)
         _clear_partitions(spark, location, partition_col, schema, [d for d in dates if d not in in_list])
         elsewhere = present - set(dates)
         if elsewhere:
@@ -187,7 +188,9 @@ def staged(spark: SparkSession, df: DataFrame, location: str) -> Iterator[DataFr
 
 def _put_in_place(spark: SparkSession, content_path: str, location: str, partition_col: str, dates: Sequence[str],
                   cluster_by: Sequence[str]) -> None:
-    """Give the listed partitions the staged rows; those without any end empty."""
+    """Give the listed partitions the staged rows; those without any end empty.
+
+    The staged files have the layout of the table already, so their rows are not shuffled again."""
     content = spark.read.parquet(content_path)
     filled = _dates(content, partition_col)
     if filled:
@@ -214,9 +217,19 @@ def finish_replacements(spark: SparkSession, *locations: str) -> None:
                 write_note(spark, f"{staged}.applied")
 
 
-def replace_groups(spark: SparkSession, df: DataFrame, groups: DataFrame, location: str, key: Sequence[str],
+def partitions_with(stored: DataFrame, keys: DataFrame, key: Sequence[str], partition_col: str) -> DataFrame:
+    """The dates of the partitions of ``stored`` that hold a row with one of the keys, and seldom one more.
+
+    Only dates and hashes of keys are compared, so that a large table's rows are not shuffled to find a few."""
+    if partition_col in key:
+        return keys.select(partition_col)
+    same = F.xxhash64(*[F.col(k).cast(stored.schema[k].dataType) for k in key]).alias("_hash")
+    return stored.select(partition_col, same).join(keys.select(same).distinct(), "_hash", "left_semi").select(partition_col)
+
+
+def replace_groups(spark: SparkSession, df: DataFrame, groups: DataFrame | None, location: str, key: Sequence[str],
                    partition_col: str, schema: T.StructType, cluster_by: Sequence[str] = ()) -> None:
-    """Delete stored rows whose ``key`` (NULL matching NULL) is in ``groups`` and
+    """Delete stored rows whose ``key`` (NULL matching NULL) is in ``groups``, or in ``df`` when None, and
     insert ``df``'s rows.
 
     Only partitions that hold a deleted row or receive a new row are rewritten.
@@ -232,29 +245,29 @@ def replace_groups(spark: SparkSession, df: DataFrame, groups: DataFrame, locati
         table_layout(out, partition_col, cluster_by).write.partitionBy(partition_col).mode("overwrite").parquet(location)
         return
     stored = read_stored(spark, location, schema)
-    staged_path = _staging_path(location)
-    out.write.mode("overwrite").parquet(staged_path)
-    groups_path = _staging_path(location)
-    groups.select(*key).distinct().write.mode("overwrite").parquet(groups_path)
-    new = read_table(spark, staged_path, schema)
-    keys = spark.read.parquet(groups_path)
-    hit = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(keys[k]) for k in key])
-    replaced_dates = _dates(stored.join(keys, hit, "left_semi"), partition_col)
-    touched = sorted(replaced_dates | _dates(new, partition_col))
+    staged_paths = [_staging_path(location)]
+    out.write.mode("overwrite").parquet(staged_paths[0])
+    new = read_table(spark, staged_paths[0], schema)
+    if groups is None:
+        keys = new.select(*key)
+    else:
+        staged_paths.append(_staging_path(location))
+        groups.select(*key).distinct().write.mode("overwrite").parquet(staged_paths[1])
+        keys = spark.read.parquet(staged_paths[1])
+    touched = sorted(_dates(partitions_with(stored, keys, key, partition_col).union(new.select(partition_col)), partition_col))
     part = stored.filter(F.col(partition_col).isin([F.lit(d) for d in touched]))
-    hit2 = reduce(lambda a, b: a & b, [part[k].eqNullSafe(keys[k]) for k in key])
-    kept = part.join(keys, hit2, "left_anti").select(*schema.fieldNames())
+    kept = _null_safe_anti(part, keys, key).select(*schema.fieldNames())
     content_path = _staging_path(location)
-    kept.unionByName(new).write.mode("overwrite").parquet(content_path)
+    hash_layout(kept.unionByName(new), partition_col, cluster_by).write.mode("overwrite").parquet(content_path)
     todo = {"partition_col": partition_col, "dates": [d.isoformat() for d in touched], "cluster_by": list(cluster_by)}
     write_note(spark, f"{content_path}.ready", json.dumps(todo))
     _put_in_place(spark, content_path, location, **todo)
     # The note goes first: without it, nobody applies the staged rows again.
-    for path in (f"{content_path}.ready", content_path, staged_path, groups_path):
+    for path in (f"{content_path}.ready", content_path, *staged_paths):
         _remove_own(spark, path)
 
 
 def upsert_by_key(spark: SparkSession, df: DataFrame, location: str, key: Sequence[str],
                   partition_col: str, schema: T.StructType, cluster_by: Sequence[str] = ()) -> None:
     """Replace stored rows whose key appears in ``df`` and insert new keys."""
-    replace_groups(spark, df, df.select(*key), location, key, partition_col, schema, cluster_by)
+    replace_groups(spark, df, None, location, key, partition_col, schema, cluster_by)
