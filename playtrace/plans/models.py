@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from playtrace import schemas
 from playtrace.functions import surrogate_key
+from playtrace.functions.joins import possible_matches
 from playtrace.operators.play_sessions import play_session_properties, user_acquisition_dates
 from playtrace.operators.players import HELD, inactive_identifiers, rows_holding
 from playtrace.operators.session_state import merge_into_state, properties_of_state, session_state, start_state
@@ -24,8 +25,8 @@ from playtrace.operators.social import (SOCIAL_HISTORY_START, creator_candidates
 from playtrace.plans.workspace import Warehouse
 from playtrace.sources.feeds import ALL_ACTIVITY_TABLES, STANDARD_READINGS, DateScope, FeedReading, conformed_feeds
 from playtrace.operators.users import user_properties
-from playtrace.sources.sinks import (append_rows, finish_replacements, new_keys_only, overwrite_partitions, replace_groups,
-                                     settled, write_full)
+from playtrace.sources.sinks import (append_rows, finish_replacements, is_settled, new_keys_only, overwrite_partitions,
+                                     replace_groups, settled, write_full)
 from playtrace.sources.tables import TablePaths, read_input, read_stored
 
 INSTANCE_CLUSTER = ("game", "country_code")
@@ -114,8 +115,10 @@ def refresh_properties(spark: SparkSession, paths: TablePaths, wh: Warehouse, ru
     if attempts is None:
         added = fresh = new_properties(spark, paths, wh, run_date, readings)
     else:
-        added = settled(spark, f"{attempts}/sessions", lambda: new_properties(spark, paths, wh, run_date, readings))
-        fresh = new_keys_only(spark, added, wh.properties, ["id"], schemas.PLAY_SESSION_PROPERTIES)
+        again = is_settled(spark, f"{attempts}/sessions")
+        added = fresh = settled(spark, f"{attempts}/sessions", lambda: new_properties(spark, paths, wh, run_date, readings))
+        if again:
+            fresh = new_keys_only(spark, added, wh.properties, ["id"], schemas.PLAY_SESSION_PROPERTIES)
     append_rows(fresh, wh.properties, "acquisition_date", schemas.PLAY_SESSION_PROPERTIES,
                 keep_together=["play_session_id"])
     return None if attempts is None else added
@@ -174,9 +177,10 @@ def refresh_creators(spark: SparkSession, wh: Warehouse, run_date: dt.date, excl
     if attempts is None:
         creators = new_creators(spark, wh, run_date, exclude_by)
     else:
-        creators = new_keys_only(
-            spark, settled(spark, f"{attempts}/creators", lambda: new_creators(spark, wh, run_date, exclude_by)),
-            wh.creators, ["id"], schemas.SOCIAL_SESSION_CREATORS)
+        again = is_settled(spark, f"{attempts}/creators")
+        creators = settled(spark, f"{attempts}/creators", lambda: new_creators(spark, wh, run_date, exclude_by))
+        if again:
+            creators = new_keys_only(spark, creators, wh.creators, ["id"], schemas.SOCIAL_SESSION_CREATORS)
     append_rows(creators, wh.creators, "date", schemas.SOCIAL_SESSION_CREATORS,
                 keep_together=["game", "social_session_id"])
 
@@ -191,12 +195,11 @@ def new_creators(spark: SparkSession, wh: Warehouse, run_date: dt.date, exclude_
         fresh = new_keys_only(spark, keyed, wh.creators, ["game", "social_session_id"], schemas.SOCIAL_SESSION_CREATORS)
     else:
         raise ValueError(f"exclude_by must be 'user' or 'session', not {exclude_by!r}")
-    candidates = creator_candidates(fresh.drop("id"))
-    # Only the candidates' own sessions are grouped into acquisition dates.
-    users = candidates.select(F.col("user_id").alias("first_user_id"), F.col("game").alias("first_game")).distinct()
+    # Only sessions of the day's users are grouped into acquisition dates.
+    users = inst.select(F.col("user_id").alias("first_user_id"), F.col("game").alias("first_game"))
     props = read_stored(spark, wh.properties, schemas.PLAY_SESSION_PROPERTIES)
-    acquisitions = user_acquisition_dates(props.join(users, ["first_user_id", "first_game"], "left_semi"))
-    return attach_acquisition(candidates, acquisitions)
+    acquisitions = user_acquisition_dates(possible_matches(props, users, ["first_user_id", "first_game"]))
+    return attach_acquisition(creator_candidates(fresh.drop("id")), acquisitions)
 
 
 def refresh_interactions(spark: SparkSession, wh: Warehouse, run_date: dt.date) -> None:
@@ -204,7 +207,7 @@ def refresh_interactions(spark: SparkSession, wh: Warehouse, run_date: dt.date)
     joined to all stored creators."""
     days = two_days(run_date)
     inst = stored_instances(spark, wh).filter(F.col("date").isin([F.lit(d) for d in days]))
-    creators = read_stored(spark, wh.creators, schemas.SOCIAL_SESSION_CREATORS)
+    creators = possible_matches(read_stored(spark, wh.creators, schemas.SOCIAL_SESSION_CREATORS), inst, ["game", "social_session_id"])
     inter = social_session_interactions(inst, creators)
     overwrite_partitions(spark, inter, wh.interactions, "date_interaction", days,
                          schemas.SOCIAL_SESSION_INTERACTIONS, INSTANCE_CLUSTER)
@@ -216,7 +219,8 @@ def refresh_metrics(spark: SparkSession, paths: TablePaths, wh: Warehouse, run_d
     days = two_days(run_date)
     inter = read_stored(spark, wh.interactions, schemas.SOCIAL_SESSION_INTERACTIONS)
     inter = inter.filter(F.col("date_interaction").isin([F.lit(d) for d in days]))
-    metrics = social_session_metrics(inter, read_input(spark, paths, "campaign_users"))
+    labels = possible_matches(read_input(spark, paths, "campaign_users"), inter.select(F.col("session_creator").alias("user_id")), ["user_id"])
+    metrics = social_session_metrics(inter, labels)
     overwrite_partitions(spark, metrics, wh.metrics, "date_interaction", days, schemas.SOCIAL_SESSION_METRICS,
                          INSTANCE_CLUSTER)
 

@@ -11,14 +11,19 @@ refresh that may be rerun takes creators by session.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playtrace import schemas
 from playtrace.plans import models
 from playtrace.plans.workspace import Warehouse
-from playtrace.sources.feeds import DateScope
-from playtrace.sources.tables import TablePaths, path_exists, read_stored, write_note
+from playtrace.sources.feeds import STANDARD_READINGS, DateScope
+from playtrace.sources.sinks import write_full
+from playtrace.sources.tables import TablePaths, path_exists, read_input, read_stored, write_note
+
+#: The play feeds that session properties are read from.
+PLAY_READ = sorted({reading.table for reading in STANDARD_READINGS})
 
 
 class StopRequested(RuntimeError):
@@ -63,6 +68,20 @@ def run_metrics(spark: SparkSession, wh: Warehouse, first: dt.date, last: dt.dat
     return m.filter((F.col("date_interaction") >= F.lit(first)) & (F.col("date_interaction") <= F.lit(last)))
 
 
+def inputs_of_days(spark: SparkSession, paths: TablePaths, wh: Warehouse, names: Sequence[str], first: dt.date,
+                   last: dt.date) -> TablePaths:
+    """The inputs for runs from ``first`` to ``last``: the named feeds are copied into partitions by date, with the rows
+    that these runs read.  A feed stored without partitions is so read once, not once for each run date."""
+    folder = f"{_progress(wh, first)}/inputs-to-{last.isoformat()}"
+    copies = {name: f"{folder}/{name}" for name in names}
+    if not path_exists(spark, f"{folder}/all.done"):
+        scope = DateScope(since=models.two_days(first)[0], before=last + dt.timedelta(days=1))
+        for name, location in copies.items():
+            write_full(scope.apply(read_input(spark, paths, name)), location, "date", schemas.INPUTS[name])
+        write_note(spark, f"{folder}/all.done")
+    return TablePaths({**paths.paths, **copies})
+
+
 def backfill(spark: SparkSession, paths: TablePaths, wh: Warehouse, first: dt.date, last: dt.date,
              creators_by: str = "user") -> None:
     """Restate each date from ``first`` to ``last`` in ascending order, on tables built from the rows before ``first``.
@@ -71,6 +90,8 @@ def backfill(spark: SparkSession, paths: TablePaths, wh: Warehouse, first: dt.da
     if not is_done(spark, wh, first, "rebuild"):
         full_rebuild(spark, paths, wh, before=first)
         mark_done(spark, wh, first, "rebuild")
+    if not is_done(spark, wh, last):
+        paths = inputs_of_days(spark, paths, wh, [*PLAY_READ, "social_feed"], first, last)
     d = first
     while d <= last:
         if not is_done(spark, wh, d):

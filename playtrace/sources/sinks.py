@@ -34,6 +34,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from playtrace.functions.joins import possible_matches
 from playtrace.sources.tables import file_system, path_exists, read_note, read_stored, read_table, write_note
 
 
@@ -142,22 +143,25 @@ def new_keys_only(spark: SparkSession, df: DataFrame, location: str, key: Sequen
                   schema: T.StructType) -> DataFrame:
     """Rows of ``df`` whose key is not stored at ``location`` yet.
 
-    The stored keys are first narrowed to those the batch mentions (a semi join
-    that adaptive execution can broadcast when the batch is small), so the anti
-    join does not shuffle the table's whole key column against the batch.
+    The stored keys are first narrowed to those the batch mentions, by hashes, so
+    the anti join does not shuffle the table's whole key column against the batch.
     """
     key = list(key)
     if not path_exists(spark, location):
         return df
     stored_keys = read_stored(spark, location, schema).select(*key)
-    batch_keys = df.select(*key).distinct()
-    known = stored_keys.join(batch_keys, key, "left_semi").distinct()
+    known = possible_matches(stored_keys, df, key).distinct()
     return df.join(known, key, "left_anti")
 
 
+def is_settled(spark: SparkSession, path: str) -> bool:
+    """Whether an attempt has finished writing what ``settled`` keeps at ``path``."""
+    return path_exists(spark, f"{path}.done")
+
+
 def settled(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
     """The rows of ``make()`` as the first finished attempt wrote them to ``path``; later attempts read them again."""
-    if not path_exists(spark, f"{path}.done"):
+    if not is_settled(spark, path):
         make().write.mode("overwrite").parquet(path)
         write_note(spark, f"{path}.done")
     return spark.read.parquet(path)
@@ -223,8 +227,7 @@ def partitions_with(stored: DataFrame, keys: DataFrame, key: Sequence[str], part
     Only dates and hashes of keys are compared, so that a large table's rows are not shuffled to find a few."""
     if partition_col in key:
         return keys.select(partition_col)
-    same = F.xxhash64(*[F.col(k).cast(stored.schema[k].dataType) for k in key]).alias("_hash")
-    return stored.select(partition_col, same).join(keys.select(same).distinct(), "_hash", "left_semi").select(partition_col)
+    return possible_matches(stored, keys, key).select(partition_col)
 
 
 def replace_groups(spark: SparkSession, df: DataFrame, groups: DataFrame | None, location: str, key: Sequence[str],
