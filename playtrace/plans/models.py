@@ -251,6 +251,8 @@ def refresh_user_properties(spark: SparkSession, wh: Warehouse, added: DataFrame
         return
     pairs = (added.filter(F.col("first_user_id").isNotNull())
              .select(F.col("first_user_id").alias("user_id"), F.col("first_game").alias("game")).distinct())
+    props = possible_matches(props, pairs.select(F.col("user_id").alias("first_user_id"), F.col("game").alias("first_game")),
+                             ["first_user_id", "first_game"])
     scoped = props.join(pairs, (props["first_user_id"] == pairs["user_id"])
                         & props["first_game"].eqNullSafe(pairs["game"]), "left_semi")
     replace_groups(spark, user_properties(scoped), pairs, wh.user_properties, ["user_id", "game"],

@@ -106,6 +106,8 @@ def keep_users_current(spark: SparkSession, paths: TablePaths, wh: Warehouse, fi
         models.build_properties(spark, paths, wh, scope=DateScope(before=first))
         models.refresh_user_properties(spark, wh)
         mark_done(spark, wh, first, "users")
+    if not is_done(spark, wh, last, "users-and-sessions"):
+        paths = inputs_of_days(spark, paths, wh, PLAY_READ, first, last)
     d = first
     while d <= last:
         if not is_done(spark, wh, d, "users-and-sessions"):
