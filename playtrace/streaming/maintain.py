@@ -24,12 +24,12 @@ from playtrace.functions import utc_date
 from playtrace.operators.session_state import merge_into_state, session_state
 from playtrace.operators.social import SOCIAL_HISTORY_START, earliest_rows, social_events
 from playtrace.operators.users import enriched_events
-from playtrace.sources.sinks import finish_replacements, overwrite_partitions, replace_groups, settled
+from playtrace.sources.sinks import finish_replacements, overwrite_partitions, replace_groups, settled, table_layout
 from playtrace.sources.tables import path_exists
 
 
 def _land(batch: DataFrame, location: str, batch_id: int, partition_col: str = "date") -> None:
-    (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+    (table_layout(batch.withColumn("batch_id", F.lit(batch_id)), partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col, "batch_id").parquet(location))
 
 

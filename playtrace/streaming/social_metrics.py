@@ -24,11 +24,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from playtrace import schemas
 from playtrace.functions import surrogate_key, utc_date
-from playtrace.operators.play_sessions import play_session_properties, user_acquisition_dates
-from playtrace.operators.social import (SOCIAL_HISTORY_START, earliest_rows, social_events,
+from playtrace.operators.play_sessions import (LIFECYCLE_EVENTS, lifecycle_events, play_session_properties,
+                                                user_acquisition_dates)
+from playtrace.operators.social import (SOCIAL_EVENTS, SOCIAL_HISTORY_START, earliest_rows, social_events,
                                         social_session_interactions, social_session_metrics)
 from playtrace.sources.sinks import finish_replacements, overwrite_partitions, replace_groups, settled
 from playtrace.streaming.maintain import _EARLIEST_SCHEMA, _GROUP, _land, _landed, _null_safe_semi, _start
@@ -56,7 +58,7 @@ class SocialChain:
 
     def __init__(self, work: str):
         self.work = work
-        self.play_landing = f"{work}/_landing/play"
+        self.landing = f"{work}/_landing/batches"
         self.social_landing = f"{work}/_landing/social"
         self.properties = f"{work}/play_session_properties"
         self.acquisitions = f"{work}/user_acquisition_dates"
@@ -79,13 +81,27 @@ def _isin(col: str, values) -> F.Column:
     return F.col(col).isin([F.lit(v) for v in values])
 
 
-def _update_properties(spark: SparkSession, ch: SocialChain, play: DataFrame, batch_id: int) -> DataFrame:
+def _land_batch(ch: SocialChain, batch: DataFrame, batch_id: int) -> None:
+    """Store the rows of a batch that any table of the chain depends on, in one pass, since each use of a batch reads its
+    input again.  Play rows are looked up by session, so they aren't split by date."""
+    rows = lifecycle_events(batch, [*LIFECYCLE_EVENTS, *SOCIAL_EVENTS])
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_source", "batch_id").parquet(ch.landing))
+
+
+def _landed_rows(spark: SparkSession, ch: SocialChain, source: str, schema: StructType, batch_id: int | None = None) -> DataFrame:
+    """Landed play or social rows, of one batch or of all."""
+    partitions = [StructField("_source", StringType()), StructField("batch_id", LongType())]
+    rows = spark.read.schema(StructType([*schema.fields, *partitions])).parquet(ch.landing).filter(F.col("_source") == source)
+    return (rows if batch_id is None else rows.filter(F.col("batch_id") == batch_id)).select(*schema.fieldNames())
+
+
+def _update_properties(spark: SparkSession, ch: SocialChain, batch_id: int) -> DataFrame:
     """Recompute the batch's play sessions; return the (user, game) pairs whose
     acquisition date changed."""
-    _land(play.select(*schemas.CONFORMED_EVENTS.fieldNames()), ch.play_landing, batch_id)
-    mine = spark.read.parquet(ch.play_landing).filter(F.col("batch_id") == batch_id)
+    mine = _landed_rows(spark, ch, "play", schemas.CONFORMED_EVENTS, batch_id)
     sessions = mine.select("play_session_id").distinct().checkpoint(eager=True)
-    landed = _landed(spark, ch.play_landing, schemas.CONFORMED_EVENTS)
+    landed = _landed_rows(spark, ch, "play", schemas.CONFORMED_EVENTS)
     props_new = play_session_properties(_null_safe_semi(landed, sessions, ["play_session_id"])).checkpoint(eager=True)
     props_old = _null_safe_semi(_landed(spark, ch.properties, schemas.PLAY_SESSION_PROPERTIES),
                                 sessions, ["play_session_id"])
@@ -193,11 +209,10 @@ def maintain_social_metrics(spark: SparkSession, stream: DataFrame, labels: Data
     """Start the query that keeps the social chain current from a tagged stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint(eager=True)
+        _land_batch(ch, batch, batch_id)
         finish_replacements(spark, ch.properties, ch.acquisitions, ch.earliest, ch.creators, ch.interactions, ch.metrics)
-        play = batch.filter(F.col("_source") == "play").select(*schemas.CONFORMED_EVENTS.fieldNames())
-        social = batch.filter(F.col("_source") == "social").select(*schemas.SOCIAL_FEED.fieldNames())
-        changed_users = _update_properties(spark, ch, play, batch_id)
+        social = _landed_rows(spark, ch, "social", schemas.SOCIAL_FEED, batch_id)
+        changed_users = _update_properties(spark, ch, batch_id)
         added, day_keys = _update_instances(spark, ch, social, batch_id)
         sessions = _update_creators(spark, ch, added, changed_users)
         _update_interactions_and_metrics(spark, ch, day_keys, sessions, labels)
