@@ -38,18 +38,30 @@ def identifier_links(rows: DataFrame) -> DataFrame:
 
 
 def inactive_identifiers(feeds: Sequence[DataFrame], since: dt.date) -> DataFrame:
-    """Identifiers of players none of whose identifiers is in a row dated ``since`` or later, as one column, node."""
-    rows = reduce(DataFrame.unionByName, [feed.select(identifiers_in(feed).alias("ids"), "date") for feed in feeds]).groupBy("ids").agg(
-        F.max("date").alias("last_date")).checkpoint()
-    active = rows.filter(F.col("last_date") >= F.lit(since)).select(F.explode("ids").alias("node")).distinct()
-    players = connected_components(identifier_links(rows)).checkpoint()
-    return players.join(players.join(active, "node").select("component").distinct(), "component", "left_anti").select("node")
+    """Identifiers of players none of whose identifiers is in a row dated ``since`` or later, as one column, node.
 
-
-def rows_holding(table: DataFrame, identifiers: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The values of ``columns`` in rows of a table that hold one of the identifiers, with the number of such rows."""
+    Most older rows hold an identifier that is also in a late row, which settles all that they hold.  Only identifiers met
+    in other rows are grouped into players.
+    """
+    rows = reduce(DataFrame.unionByName, [feed.select(*[
+        (F.col(c) if c in feed.columns else F.lit(None)).cast("string").alias(c) for c in IDENTIFIERS], "date") for feed in feeds])
+    rows = rows.groupBy(*IDENTIFIERS).agg(F.coalesce(F.max("date") >= F.lit(since), F.lit(False)).alias("late")).checkpoint()
+    rows = rows.select(identifiers_in(rows).alias("ids"), "late")
+    active = rows.filter("late").select(F.explode("ids").alias("node")).distinct()
+    links = identifier_links(rows.filter("NOT late"))
+    for end in ("a", "b"):
+        links = links.join(active.select(F.col("node").alias(end), F.lit(True).alias(f"{end}_active")), end, "left")
+    links = links.select("a", "b", *[F.col(c).isNotNull().alias(c) for c in ("a_active", "b_active")]).checkpoint()
+    # One end is known to be active, so the other is as well, and with it all that is linked to it.
+    reached = links.filter("a_active != b_active").select(F.when(F.col("a_active"), F.col("b")).otherwise(F.col("a")).alias("node"))
+    players = connected_components(links.filter("NOT a_active AND NOT b_active")).checkpoint()
+    return players.join(players.join(reached, "node", "left_semi").select("component").distinct(), "component", "left_anti").select("node")
+
+
+def rows_holding(table: DataFrame, identifiers: DataFrame, columns: Mapping[str, Sequence[str]], partition: str) -> DataFrame:
+    """The distinct values of ``columns`` and of the partition column in rows of a table that hold one of the identifiers."""
     held = F.array_compact(F.array(*[_identifier(kind, c) for c, kinds in columns.items() for kind in kinds]))
-    return (table.groupBy(*columns).agg(F.count("*").alias("rows")).withColumn("node", F.explode(held))
+    return (table.select(*columns, partition, F.explode(held).alias("node"))
             .join(identifiers, "node", "left_semi").drop("node").distinct())
 
 

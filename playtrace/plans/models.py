@@ -294,10 +294,11 @@ def erase_inactive_players(spark: SparkSession, paths: TablePaths, wh: Warehouse
         finish_replacements(spark, location)
         held = HELD[name]
         before = read_stored(spark, location, schema).count()
-        doomed = rows_holding(read_stored(spark, location, schema), gone, held).checkpoint()
-        deleted = doomed.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-        if deleted:
+        doomed = rows_holding(read_stored(spark, location, schema), gone, held, partition).checkpoint()
+        if not doomed.isEmpty():
             cluster = () if partition == "acquisition_date" or name == "social_session_creators" else INSTANCE_CLUSTER
-            replace_groups(spark, spark.createDataFrame([], schema), doomed, location, list(held), partition, schema, cluster)
-        account.append((name, before, deleted, read_stored(spark, location, schema).count()))
+            replace_groups(spark, spark.createDataFrame([], schema), doomed, location, [*held, partition], partition, schema,
+                           cluster)
+        left = read_stored(spark, location, schema).count()
+        account.append((name, before, before - left, left))
     return spark.createDataFrame(account, "table_name string, rows_before bigint, rows_deleted bigint, rows_left bigint")

@@ -261,7 +261,8 @@ def replace_groups(spark: SparkSession, df: DataFrame, groups: DataFrame | None,
     part = stored.filter(F.col(partition_col).isin([F.lit(d) for d in touched]))
     kept = _null_safe_anti(part, keys, key).select(*schema.fieldNames())
     content_path = _staging_path(location)
-    hash_layout(kept.unionByName(new), partition_col, cluster_by).write.mode("overwrite").parquet(content_path)
+    # Each staged file holds few dates, so that the tasks that put them in place write few files.
+    table_layout(kept.unionByName(new), partition_col, cluster_by).write.mode("overwrite").parquet(content_path)
     todo = {"partition_col": partition_col, "dates": [d.isoformat() for d in touched], "cluster_by": list(cluster_by)}
     write_note(spark, f"{content_path}.ready", json.dumps(todo))
     _put_in_place(spark, content_path, location, **todo)

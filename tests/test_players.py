@@ -10,6 +10,7 @@ from fractions import Fraction
 import pytest
 
 from playtrace import schemas
+from playtrace.operators import players
 from playtrace.operators.ad_credit import ad_credit_split
 from playtrace.operators.session_flow import peak_concurrent_sessions, purchase_paths
 from playtrace.plans import models
@@ -108,6 +109,24 @@ def test_paths_of_sessions_are_only_counted(spark, monkeypatch):
     assert max(df.count() for df in kept) == 60
 
 
+def test_only_identifiers_without_late_rows_are_grouped(spark, monkeypatch):
+    dice, since = random.Random(5), dt.date(2022, 4, 1)
+    rows = [(dice.choice([DAY, DAY, DAY, DAY, None, since]), *[dice.choice([None, "", *map(str, range(40))]) for _ in range(2)]) for _ in range(60)]
+    known, late = {}, set()
+    for date, user, session in rows:
+        ids = {f"{kind}:{value}" for kind, value in (("user_id", user), ("play_session_id", session)) if value}
+        group = ids.union(*[known.get(i, ()) for i in ids])
+        known.update(dict.fromkeys(group, group))
+        late |= ids if date == since else set()
+    expected = {i for i, group in known.items() if not group & late}
+    grouped, components = [], players.connected_components
+    monkeypatch.setattr(players, "connected_components", lambda links: grouped.extend(links.collect()) or components(links))
+    feed = spark.createDataFrame(rows, "date date, user_id string, play_session_id string")
+    assert {r.node for r in players.inactive_identifiers([feed, feed.select("date", "user_id")], since).collect()} == expected
+    assert expected and late and len(known) > len(expected | late)
+    assert grouped and not late & {i for link in grouped for i in (link.a, link.b)}
+
+
 def test_erasure_of_inactive_players(spark, tmp_path):
     late = dt.date(2022, 4, 2)
     feeds = {t: [] for t in ("topic1_events", "topic2_events", "topic3_events", "topic4_events", "topic5_events", "social_feed")}
