@@ -170,10 +170,10 @@ class Encoder:
         return ids + self._plain(word[at:])
 
     def _plain(self, word: str) -> list[int]:
-        ids = []
-        for piece in self.find_pieces(word.translate(self.ascii) if word.isascii() else self.normalise(word)):
-            if not (piece.isascii() and piece.isprintable()):
-                piece = "".join(symbols for symbols, _ in self.as_symbols(piece))
+        ids, text = [], word.translate(self.ascii) if word.isascii() else self.normalise(word)
+        # The library splits other text itself: which characters are letters depends on its version of Unicode.
+        plain = text.isascii() and text.isprintable()
+        for piece in self.find_pieces(text) if plain else [symbols for symbols, _ in self.as_symbols(text)]:
             whole = self.merges.last.get(piece)
             ids += self.piece((piece,)) if whole is None else (whole,)
         return ids

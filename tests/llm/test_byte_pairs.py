@@ -20,6 +20,12 @@ def ids_of(text):
     return np.frombuffer(byte_pairs.encode_texts([text.encode()], WORDS)[0], "<u4").tolist()
 
 
+def test_letters_are_those_of_the_library():
+    # Unicode versions differ in whether the second character is a letter.
+    text = ":\U0003d000"
+    assert ids_of(text) == library.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text() | st.text("aehinorst'd ") | st.text("ab") | st.lists(st.sampled_from(
     ["<|endoftext|>", "<|startoftext|>", "<|", "don't", "Ünïcode", "é", "日本語", "İ", " ", "\x1c", "\x85", " ", "12", "..."])).map("".join))
